@@ -11,8 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storefront.operators import baskets, catalog, search
-from storefront.plans import checkout
+from storefront.operators import accounts, baskets, catalog, search
+from storefront.plans import checkout, registration
 from storefront.sources.tables import ShopTables
 
 # Defaults of the parameterised lookups.
@@ -178,3 +178,61 @@ def ledger_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
     batch = checkout.run_checkout(t.purchase_request, t.shopper, t.track, t.invoice, None, checkout.STRICT)
     return checkout.ledger_after(t.invoice, batch)
+
+
+# ---- accounts ------------------------------------------------------------
+
+
+def email_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.email_validate(ShopTables(spark, tables_dir).signup)
+
+
+def password_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.password_policy(ShopTables(spark, tables_dir).signup)
+
+
+def signups_new(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return accounts.signups_new(t.signup, t.account)
+
+
+def signup_first_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.signup_first_wins(ShopTables(spark, tables_dir).signup)
+
+
+def user_profile(spark: SparkSession, tables_dir: str, email: str | None = None) -> DataFrame:
+    """Profile lookup by exact email; without an email, looks up the lowest user_id's address."""
+    t = ShopTables(spark, tables_dir)
+    if email is None:
+        first = t.account.orderBy("user_id").select("email").limit(1).collect()
+        email = first[0]["email"] if first else None
+    return accounts.user_profile(t.account, email)
+
+
+def admin_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.admin_users(ShopTables(spark, tables_dir).account)
+
+
+def login_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return accounts.login_resolve(t.auth_log, t.account)
+
+
+def access_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return accounts.access_audit(t.auth_log, t.account)
+
+
+def register_public(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return registration.register_public(t.signup, t.account)
+
+
+def register_admin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return registration.register_admin(t.signup, t.account)
+
+
+def users_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return registration.users_append(t.signup, t.account)
