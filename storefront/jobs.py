@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storefront.operators import accounts, baskets, catalog, search
+from storefront.operators import accounts, baskets, carts, catalog, ledger, quality, search
 from storefront.plans import checkout, registration
 from storefront.sources.tables import ShopTables
 
@@ -236,3 +236,111 @@ def register_admin(spark: SparkSession, tables_dir: str) -> DataFrame:
 def users_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
     return registration.users_append(t.signup, t.account)
+
+
+# ---- carts ---------------------------------------------------------------
+
+
+def cart_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return carts.cart_segments(ShopTables(spark, tables_dir).shop_event)
+
+
+def cart_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return carts.cart_contents(ShopTables(spark, tables_dir).shop_event)
+
+
+def cart_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return carts.cart_size(ShopTables(spark, tables_dir).shop_event)
+
+
+def cart_checkout_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return carts.cart_checkout_baskets(ShopTables(spark, tables_dir).shop_event)
+
+
+def popular_tracks_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return carts.popular_tracks(ShopTables(spark, tables_dir).shop_event)
+
+
+# ---- ledger --------------------------------------------------------------
+
+
+def invoice_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return ledger.invoice_detail(t.invoice_line, t.invoice, t.shopper, t.track)
+
+
+def artist_albums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return ledger.artist_albums(t.artist, t.album)
+
+
+def album_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return ledger.album_tracks(t.album, t.track)
+
+
+def customer_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return ledger.customer_invoices(t.shopper, t.invoice)
+
+
+def invoice_lines_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return ledger.invoice_lines_nested(t.invoice, t.invoice_line)
+
+
+def customer_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return ledger.customer_spend(t.shopper, t.invoice)
+
+
+def track_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return ledger.track_sales(t.invoice_line, t.track, t.album, t.artist, t.genre)
+
+
+def sales_by_genre_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return ledger.sales_by_genre_month(t.invoice_line, t.invoice, t.track, t.genre)
+
+
+def top_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return ledger.top_tracks(t.invoice_line, t.track)
+
+
+def distinct_buyers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return ledger.distinct_buyers_approx(t.invoice_line, t.invoice)
+
+
+def invoice_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.invoice_total_quantiles(ShopTables(spark, tables_dir).invoice)
+
+
+# ---- quality -------------------------------------------------------------
+
+
+def column_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.column_violations(ShopTables(spark, tables_dir).stored())
+
+
+def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_keys(ShopTables(spark, tables_dir).stored())
+
+
+def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_keys(ShopTables(spark, tables_dir).stored())
+
+
+def shape_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.shape_violations(ShopTables(spark, tables_dir).stored())
+
+
+def invoice_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return quality.invoice_total_mismatch(t.invoice, t.invoice_line)
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.quality_report(ShopTables(spark, tables_dir).stored())

@@ -111,7 +111,7 @@ def receipt_tracks(purchase_request: DataFrame, track: DataFrame) -> DataFrame:
 
 def requests_by_customer(purchase_request: DataFrame, shopper: DataFrame) -> DataFrame:
     """Each request with whether its customer exists (a left join with a match flag)."""
-    known = shopper.select("customer_id", F.lit(True).alias("_known")).dropDuplicates(["customer_id"])
+    known = shopper.select("customer_id", F.lit(True).alias("_known"))
     return requests(purchase_request).join(known, "customer_id", "left").select(
         "request_id", "customer_id", F.coalesce("_known", F.lit(False)).alias("customer_known")
     )

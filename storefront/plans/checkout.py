@@ -109,9 +109,7 @@ def _malformed() -> F.Column:
 
 
 def _known_customers(shopper: DataFrame) -> DataFrame:
-    return shopper.select("customer_id", F.lit(True).alias("_customer_known")).dropDuplicates(
-        ["customer_id"]
-    )
+    return shopper.select("customer_id", F.lit(True).alias("_customer_known"))
 
 
 def classify(
