@@ -208,8 +208,8 @@ def distinct_buyers_approx(invoice_line: DataFrame, invoice: DataFrame) -> DataF
         invoice_line.where(F.col("track_id").isNotNull())
         .select("track_id", "invoice_id")
         .join(buyers, "invoice_id", "left")
-        .groupBy("track_id", "customer_id")
-        .agg()
+        .select("track_id", "customer_id")
+        .distinct()
     )
     return pairs.groupBy("track_id").agg(F.count("customer_id").cast("double").alias("buyers"))
 
