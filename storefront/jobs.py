@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storefront.operators import accounts, baskets, carts, catalog, ledger, quality, search
 from storefront.plans import checkout, registration
-from storefront.sources.tables import ShopTables
+from storefront.sinks.accounts import AccountStore
+from storefront.sinks.ledger import LedgerStore
+from storefront.sources import requests as request_checks
+from storefront.sources.tables import ShopTables, typed_load as load_typed
+from storefront.streaming import audit, runner
+from storefront.streaming import carts as cart_streams
+from storefront.streaming import checkout as checkout_streams
+from storefront.streaming import signups as signup_streams
 
 # Defaults of the parameterised lookups.
 DEFAULT_QUERY = "dri"
@@ -174,10 +181,15 @@ def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checkout.assign_invoice_ids(t.purchase_request, t.invoice)
 
 
-def ledger_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ledger_append(spark: SparkSession, tables_dir: str, ledger_root: str | None = None) -> DataFrame:
+    """Commit one strict checkout batch of every purchase request to a ledger store and
+    return the ledger: stored invoices plus the batch's new ones. A fresh store is
+    made under the checkpoint folder unless ledger_root names one."""
     t = ShopTables(spark, tables_dir)
-    batch = checkout.run_checkout(t.purchase_request, t.shopper, t.track, t.invoice, None, checkout.STRICT)
-    return checkout.ledger_after(t.invoice, batch)
+    root = ledger_root or runner.new_run_folder(spark, "ledger")
+    store = LedgerStore(spark, root, t.invoice, t.invoice_line)
+    store.commit_checkout(t.purchase_request, t.shopper, t.track, store.batches.next_batch_id())
+    return store.invoices()
 
 
 # ---- accounts ------------------------------------------------------------
@@ -233,9 +245,14 @@ def register_admin(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registration.register_admin(t.signup, t.account)
 
 
-def users_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+def users_append(spark: SparkSession, tables_dir: str, accounts_root: str | None = None) -> DataFrame:
+    """Commit all sign-ups as one batch to an account store and return the account
+    table after it: stored rows plus the created ones."""
     t = ShopTables(spark, tables_dir)
-    return registration.users_append(t.signup, t.account)
+    root = accounts_root or runner.new_run_folder(spark, "accounts")
+    store = AccountStore(spark, root, t.account)
+    store.commit_signups(t.signup, store.batches.next_batch_id())
+    return store.accounts()
 
 
 # ---- carts ---------------------------------------------------------------
@@ -344,3 +361,40 @@ def invoice_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_report(ShopTables(spark, tables_dir).stored())
+
+
+# ---- sources -------------------------------------------------------------
+
+
+def typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_typed(spark, tables_dir)
+
+
+def purchase_request_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return request_checks.purchase_request_validate(ShopTables(spark, tables_dir).purchase_request)
+
+
+# ---- streams -------------------------------------------------------------
+# Each stream reads its table's files from tables_dir as arriving files and
+# keeps its checkpoint and output in a fresh folder under spark.checkpoint.dir.
+
+
+def checkout_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = runner.new_run_folder(spark, "checkout-stream")
+    return checkout_streams.checkout_stream(spark, tables_dir, tables_dir, f"{run}/ledger", f"{run}/checkpoint")
+
+
+def signup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = runner.new_run_folder(spark, "signup-stream")
+    return signup_streams.signup_stream(spark, tables_dir, tables_dir, f"{run}/accounts", f"{run}/checkpoint")
+
+
+def access_audit_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = runner.new_run_folder(spark, "access-audit-stream")
+    account = ShopTables(spark, tables_dir).account
+    return audit.access_audit_stream(spark, tables_dir, account, f"{run}/audit", f"{run}/checkpoint")
+
+
+def cart_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = runner.new_run_folder(spark, "cart-stream")
+    return cart_streams.cart_stream(spark, tables_dir, f"{run}/store", f"{run}/checkpoint")

@@ -73,8 +73,9 @@ class SignupBatch:
         )
 
 
-def judge_signups(signup: DataFrame, account: DataFrame, route: str = BOTH) -> SignupBatch:
-    """Judge every distinct sign-up of the chosen route(s) against the stored accounts."""
+def judge_reasons(signup: DataFrame, account: DataFrame, route: str = BOTH) -> DataFrame:
+    """Every distinct sign-up of the chosen route(s) with its reason (null = created),
+    judged against the stored accounts; no user ids yet."""
     rows = signups(signup)
     if route == PUBLIC:
         rows = rows.where(F.col("actor_email").isNull())
@@ -127,8 +128,13 @@ def judge_signups(signup: DataFrame, account: DataFrame, route: str = BOTH) -> S
         .when(taken_earlier, F.lit("email_taken"))
         .otherwise(F.col("_own"))
     )
-    judged = judged_alone.join(firsts, "_norm", "left").withColumn("reason", final_reason)
+    return judged_alone.join(firsts, "_norm", "left").withColumn("reason", final_reason)
+
 
+def judge_signups(signup: DataFrame, account: DataFrame, route: str = BOTH) -> SignupBatch:
+    """Judge every distinct sign-up of the chosen route(s) and number the created ones:
+    user_id = largest stored user_id + rank in request_id order."""
+    judged = judge_reasons(signup, account, route)
     created = assign_dense_ids(
         judged.where(F.col("reason").isNull()),
         ["request_id"],
@@ -229,3 +235,10 @@ USERS_APPEND_SQL = (
     + JUDGED_SIGNUPS_SQL.replace("{route_filter}", "true")
     + ") WHERE reason IS NULL"
 )
+
+SIGNUP_OUTCOMES_SQL = (
+    "SELECT request_id, CASE WHEN reason IS NULL THEN 'created' ELSE 'rejected' END AS status, reason,"
+    " norm AS email, CASE WHEN adm OR reason IS NULL THEN new_role END AS role, user_id FROM ("
+    + JUDGED_SIGNUPS_SQL.replace("{route_filter}", "true")
+    + ")"
+)
