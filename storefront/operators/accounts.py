@@ -275,3 +275,9 @@ SELECT u.log_id, u.route, u.email AS subject, u.route = '/auth/register/admin' A
 FROM u LEFT JOIN a ON a.email = u.email
 """
 )
+
+USER_PROFILE_FIRST_ACCOUNT_SQL = (
+    "SELECT email, role FROM ("
+    + ACCOUNT_BY_EMAIL_SQL
+    + ") a WHERE email = (SELECT email FROM account ORDER BY user_id LIMIT 1)"
+)

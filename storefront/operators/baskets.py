@@ -188,3 +188,12 @@ SELECT request_id,
        coalesce(customer_id IS NOT NULL AND track_ids IS NOT NULL AND len(track_ids) > 0, false) AS passes
 FROM r
 """
+
+RECEIPT_TRACKS_SQL = (
+    "WITH l AS ("
+    + BASKET_PRICED_SET_SQL
+    + """)
+SELECT l.request_id, list(t.name ORDER BY t.track_id) AS names
+FROM l JOIN track t USING (track_id) GROUP BY l.request_id
+"""
+)

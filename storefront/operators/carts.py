@@ -242,3 +242,9 @@ SELECT c.event_id, c.session_id, c.cart_no, c.action, c.ts,
        coalesce(b.track_ids, CAST([] AS BIGINT[])) AS track_ids
 FROM c LEFT JOIN b USING (event_id)
 """
+
+POPULAR_TRACKS_SQL = """
+WITH t AS (SELECT DISTINCT event_id, track_id FROM shop_event WHERE action = 'toggle' AND track_id IS NOT NULL),
+c AS (SELECT track_id, count(*) AS n FROM t GROUP BY track_id)
+SELECT track_id, CAST(n AS DOUBLE) AS est FROM c WHERE n >= 0.01 * (SELECT count(*) FROM t)
+"""

@@ -272,3 +272,13 @@ c AS (SELECT term, count(*) AS searches FROM t WHERE length(term) > 0 GROUP BY t
 SELECT CAST(row_number() OVER (ORDER BY searches DESC, term) AS INTEGER) AS rank, term, searches
 FROM c ORDER BY searches DESC, term LIMIT 20
 """
+
+SEARCH_OR_BROWSE_SQL = """
+SELECT t.track_id, t.name, CAST(t.unit_price AS DOUBLE) AS unit_price,
+       al.title AS album, ar.name AS artist, g.name AS genre
+FROM track t
+LEFT JOIN album al ON al.album_id = t.album_id
+LEFT JOIN artist ar ON ar.artist_id = al.artist_id
+LEFT JOIN genre g ON g.genre_id = t.genre_id
+WHERE t.track_id IN (SELECT track_id FROM ({search}))
+"""

@@ -152,3 +152,9 @@ def typed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     for part in counts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB) over views named like the tables.
+TYPED_LOAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM {name}" for name in schemas.STORED_TABLES
+)
