@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefront.functions.rows import distinct_by_key
+from storefront.session import materialize
 
 TOGGLE = "toggle"
 CHECKOUT_OK = "checkout_ok"
@@ -123,7 +124,8 @@ def cart_checkout_baskets(shop_event: DataFrame) -> DataFrame:
     that stretch. Only basket members are ever produced, never toggle x
     checkout pairs.
     """
-    carted = with_carts(click_events(shop_event))
+    # Checkouts, cart ends and toggle steps all read the numbered events: write them once.
+    carted = materialize(with_carts(click_events(shop_event)), "carted-events")
     checkouts = carted.where(F.col("action").isin(CHECKOUT_OK, CHECKOUT_FAILED)).select(
         "event_id", "session_id", "cart_no", "action", "ts", F.col("checkouts_before").alias("k")
     )

@@ -27,6 +27,7 @@ from storefront.functions.text import (
     substring_pattern,
 )
 from storefront.operators.catalog import TRACK_COLUMNS, catalog_page, enrich_tracks
+from storefront.session import materialize
 
 # Characters with the Unicode White_Space property; a query made only of these
 # is blank and browses the catalog instead of searching it.
@@ -129,6 +130,10 @@ def search_batch(catalog: DataFrame, queries: DataFrame) -> DataFrame:
     parsed = distinct_queries.select(
         "query", substring_pattern(F.col("query")).alias("pattern")
     ).withColumn("runs", _literal_runs(F.col("pattern")))
+    # The catalog's joins feed the gram index, the length index and the final
+    # check; the query list feeds three branches too. Write both once.
+    catalog = materialize(catalog.select("track_id", *SEARCHED_FIELDS), "search-catalog")
+    parsed = materialize(parsed, "search-queries")
     with_literal = parsed.where(F.size("runs") > 0).withColumn("longest", _longest(F.col("runs")))
     wild_only = parsed.where(F.size("runs") == 0)
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from storefront import schemas
 from storefront.functions.ids import assign_dense_ids, max_key, running_offsets
 from storefront.functions.text import iso_timestamp
+from storefront.session import materialize
 from storefront.operators.baskets import (
     customer_names,
     fold_lines,
@@ -162,6 +163,8 @@ def run_checkout(
 ) -> CheckoutBatch:
     """Classify, number and price a batch of requests against the stored ledger."""
     classified, lines = classify(purchase_request, shopper, track, mode)
+    # Invoices, rejects and key ranges all read the classification: write it once.
+    classified = materialize(classified, f"checkout-{mode}")
     invoiced = classified.where(F.col("reason").isNull())
     numbered = assign_dense_ids(
         invoiced,

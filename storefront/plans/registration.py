@@ -25,6 +25,7 @@ from storefront import schemas
 from storefront.functions.email import email_normalized
 from storefront.functions.ids import assign_dense_ids, max_key
 from storefront.operators.accounts import accounts_by_email, earliest_per_email, signups
+from storefront.session import materialize
 
 PUBLIC = "public"
 ADMIN = "admin"
@@ -134,7 +135,8 @@ def judge_reasons(signup: DataFrame, account: DataFrame, route: str = BOTH) -> D
 def judge_signups(signup: DataFrame, account: DataFrame, route: str = BOTH) -> SignupBatch:
     """Judge every distinct sign-up of the chosen route(s) and number the created ones:
     user_id = largest stored user_id + rank in request_id order."""
-    judged = judge_reasons(signup, account, route)
+    # Created rows, rejects and key ranges all read the judgement: write it once.
+    judged = materialize(judge_reasons(signup, account, route), f"signups-{route}")
     created = assign_dense_ids(
         judged.where(F.col("reason").isNull()),
         ["request_id"],

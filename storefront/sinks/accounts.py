@@ -25,6 +25,7 @@ from storefront.functions.email import email_normalized
 from storefront.functions.ids import assign_dense_ids, max_key
 from storefront.operators.accounts import signups
 from storefront.plans.registration import BOTH, judge_reasons
+from storefront.session import materialize
 from storefront.sinks.batches import BatchStore
 
 RECORD = T.StructType(
@@ -86,7 +87,7 @@ class AccountStore:
         )
         related = latest.join(touched, latest["email"] == touched["_norm"], "left_semi")
         rows = fresh.select(*schemas.SIGNUP.fieldNames()).unionByName(related.select("signup.*"))
-        judged = judge_reasons(rows, self.stored, BOTH)
+        judged = materialize(judge_reasons(rows, self.stored, BOTH), "signup-batch")
 
         before = related.select(
             "request_id",

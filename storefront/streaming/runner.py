@@ -9,24 +9,13 @@ store skips it if it had already been committed, so nothing is lost or repeated.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from storefront.session import checkpoint_root, new_run_folder
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (spark.checkpoint.dir)."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; streams need a shared checkpoint folder")
-    return root.rstrip("/")
-
-
-def new_run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/storefront/{name}-{uuid.uuid4().hex}"
+__all__ = ["checkpoint_root", "new_run_folder", "read_table_stream", "run_until_caught_up"]
 
 
 def read_table_stream(
