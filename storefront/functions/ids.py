@@ -40,6 +40,23 @@ def range_index(key: Column, bounds: Sequence[int]) -> Column:
     return search(0, len(bounds))
 
 
+# Up to this many cut points the range lookup is an inline tree of comparisons
+# (code-generated); beyond it, Spark ML's Bucketizer does a binary search.
+INLINE_BOUNDS = 64
+
+
+def with_range(df: DataFrame, key: str, bounds: Sequence[int], out: str) -> DataFrame:
+    """Add out = index of the key range (number of bounds at or below key)."""
+    if len(bounds) <= INLINE_BOUNDS:
+        return df.withColumn(out, range_index(F.col(key), bounds))
+    from pyspark.ml.feature import Bucketizer
+
+    splits = [float("-inf")] + sorted({float(b) for b in bounds}) + [float("inf")]
+    staged = df.withColumn("_range_key", F.col(key).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_range_key", outputCol=out).transform(staged)
+    return bucketed.withColumn(out, F.col(out).cast("int")).drop("_range_key")
+
+
 def default_buckets(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
@@ -68,10 +85,8 @@ def running_offsets(
     start_col = start if isinstance(start, Column) else F.lit(start)
     weight_col = weight if weight is not None else F.lit(1)
 
-    with_range = df.withColumn("_range", range_index(F.col(first), bounds)).withColumn(
-        "_weight", weight_col.cast("bigint")
-    )
-    sizes = with_range.groupBy("_range").agg(F.sum("_weight").alias("_size"))
+    ranged = with_range(df, first, bounds, "_range").withColumn("_weight", weight_col.cast("bigint"))
+    sizes = ranged.groupBy("_range").agg(F.sum("_weight").alias("_size"))
     earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_range", F.coalesce(F.sum("_size").over(earlier_ranges), F.lit(0)).alias("_offset")
@@ -79,7 +94,7 @@ def running_offsets(
     earlier_rows = (
         Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
     )
-    within = with_range.withColumn("_before", F.coalesce(F.sum("_weight").over(earlier_rows), F.lit(0)))
+    within = ranged.withColumn("_before", F.coalesce(F.sum("_weight").over(earlier_rows), F.lit(0)))
     return (
         within.join(F.broadcast(offsets), "_range")
         .withColumn(out_col, (start_col + F.col("_offset") + F.col("_before")).cast("bigint"))

@@ -112,7 +112,7 @@ def login_resolve(auth_log: DataFrame, account: DataFrame) -> DataFrame:
     Unknown address and wrong password give the same 'bad_credentials'; an
     attempt with no address, no verdict or an invalid address is 'malformed'.
     """
-    logins = auth_entries(auth_log).where(F.col("route") == LOGIN_ROUTE)
+    logins = auth_entries(auth_log.where(F.col("route") == LOGIN_ROUTE))
     attempts = logins.select(
         "log_id",
         "password_ok",
@@ -177,7 +177,7 @@ def classify_access(entries: DataFrame, account: DataFrame) -> DataFrame:
 
 
 def access_audit(auth_log: DataFrame, account: DataFrame) -> DataFrame:
-    return classify_access(auth_entries(auth_log), account)
+    return classify_access(auth_entries(auth_log.where(F.col("route") != LOGIN_ROUTE)), account)
 
 
 # Reference SQL (DuckDB) over views named like the tables.

@@ -170,9 +170,7 @@ def popular_tracks(shop_event: DataFrame, support: float = 0.01) -> DataFrame:
     shuffle of at most (tasks x tracks) partial counts, and the total comes from
     the same scan as a scalar subquery. The counts are exact, so est is exact.
     """
-    toggles = click_events(shop_event).where(
-        (F.col("action") == TOGGLE) & F.col("track_id").isNotNull()
-    )
+    toggles = click_events(shop_event.where((F.col("action") == TOGGLE) & F.col("track_id").isNotNull()))
     total = toggles.agg(F.count(F.lit(1))).scalar()
     counts = toggles.groupBy("track_id").agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("n") >= F.lit(support) * total).select(

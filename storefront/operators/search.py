@@ -80,9 +80,12 @@ def search_or_browse(
 
 
 def typed_searches(shop_event: DataFrame) -> DataFrame:
-    """Distinct search events: event_id, session_id and the query exactly as typed."""
-    events = distinct_by_key(shop_event, "event_id")
-    return events.where((F.col("action") == "search") & F.col("query").isNotNull()).select(
+    """Search events: event_id, session_id and the query exactly as typed.
+
+    Redelivered rows are identical copies, so they may remain here: every
+    consumer counts distinct event ids or distinct query texts.
+    """
+    return shop_event.where((F.col("action") == "search") & F.col("query").isNotNull()).select(
         "event_id", "session_id", "query"
     )
 
@@ -93,6 +96,12 @@ def _literal_runs(pattern: Column) -> Column:
     return F.transform(runs, lambda run: F.regexp_replace(run, r"\\(.)", "$1"))
 
 
+def _is_plain(pattern: Column, runs: Column) -> Column:
+    """True when the pattern is '%' + one literal run + '%' with no other wildcard."""
+    wildcards = F.regexp_replace(pattern, r"(?s)\\.|[^%_]", "")
+    return (F.size(runs) == 1) & (wildcards == "%%")
+
+
 def _longest(runs: Column) -> Column:
     by_length = F.array_sort(
         F.transform(runs, lambda r: F.struct(F.length(r).alias("n"), r.alias("run"))),
@@ -115,29 +124,32 @@ def _catalog_texts(catalog: DataFrame) -> DataFrame:
 
 
 def _gram_index(texts: DataFrame) -> DataFrame:
-    """(gram, track_id) for every 1- to GRAM-long substring of each searched text."""
+    """(gram, track_id, text) for every distinct 1- to GRAM-long substring of each
+    searched text."""
     sizes = F.array(*[F.lit(k) for k in range(1, GRAM + 1)])
-    all_grams = F.flatten(F.transform(sizes, lambda k: _grams(F.col("text"), k)))
-    return texts.select("track_id", F.explode(all_grams).alias("gram"))
+    all_grams = F.array_distinct(F.flatten(F.transform(sizes, lambda k: _grams(F.col("text"), k))))
+    return texts.select("track_id", "text", F.explode(all_grams).alias("gram"))
 
 
 def search_batch(catalog: DataFrame, queries: DataFrame) -> DataFrame:
     """Every distinct query with every track search_tracks returns for it.
 
     queries holds a column 'query' (texts exactly as typed; repeats allowed).
+    A track matches a query when one of its searched texts matches; that text
+    then contains the query's chosen gram, so each gram-index row carries its
+    text and is checked on the spot, with no join back to the catalog.
     """
     distinct_queries = queries.select("query").where(F.col("query").isNotNull()).distinct()
-    parsed = distinct_queries.select(
-        "query", substring_pattern(F.col("query")).alias("pattern")
-    ).withColumn("runs", _literal_runs(F.col("pattern")))
-    # The catalog's joins feed the gram index, the length index and the final
-    # check; the query list feeds three branches too. Write both once.
-    catalog = materialize(catalog.select("track_id", *SEARCHED_FIELDS), "search-catalog")
+    parsed = (
+        distinct_queries.select("query", substring_pattern(F.col("query")).alias("pattern"))
+        .withColumn("runs", _literal_runs(F.col("pattern")))
+        .withColumn("plain", _is_plain(F.col("pattern"), F.col("runs")))
+    )
+    # Both the catalog texts and the query list feed several branches: write them once.
     parsed = materialize(parsed, "search-queries")
-    with_literal = parsed.where(F.size("runs") > 0).withColumn("longest", _longest(F.col("runs")))
-    wild_only = parsed.where(F.size("runs") == 0)
+    texts = materialize(_catalog_texts(catalog), "search-texts")
 
-    texts = _catalog_texts(catalog)
+    with_literal = parsed.where(F.size("runs") > 0).withColumn("longest", _longest(F.col("runs")))
     index = _gram_index(texts)
     frequency = index.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
 
@@ -145,6 +157,9 @@ def search_batch(catalog: DataFrame, queries: DataFrame) -> DataFrame:
     # catalog has frequency 0 and yields no candidates, which is exact.
     query_grams = with_literal.select(
         "query",
+        "pattern",
+        "plain",
+        F.element_at("runs", 1).alias("needle"),
         F.explode(
             F.array_distinct(_grams(F.col("longest"), F.least(F.length("longest"), F.lit(GRAM))))
         ).alias("gram"),
@@ -152,14 +167,20 @@ def search_batch(catalog: DataFrame, queries: DataFrame) -> DataFrame:
     chosen = (
         query_grams.join(frequency, "gram", "left")
         .withColumn("freq", F.coalesce("freq", F.lit(0)))
-        .groupBy("query")
+        .groupBy("query", "pattern", "plain", "needle")
         .agg(F.min_by("gram", F.struct("freq", "gram")).alias("gram"))
     )
-    from_grams = chosen.join(index, "gram").select("query", "track_id")
+    # A plain query is one literal between the two wrapping '%': a substring test
+    # decides it. Only patterns with inner wildcards need LIKE, whose pattern
+    # differs per row and is compiled per row.
+    matches = F.when(F.col("plain"), F.instr(F.col("text"), F.col("needle")) > 0).otherwise(
+        F.like(F.col("text"), F.lower(F.col("pattern")))
+    )
+    from_grams = chosen.join(index, "gram").where(matches).select("query", "track_id")
 
-    # Wildcard-only patterns: a text matches when it has at least as many
-    # characters as the pattern has '_'.
-    wild = wild_only.select(
+    # Wildcard-only patterns: a text matches exactly when it has at least as
+    # many characters as the pattern has '_', so no further check is needed.
+    wild = parsed.where(F.size("runs") == 0).select(
         "query", (F.length("pattern") - F.length(F.regexp_replace("pattern", "_", ""))).alias("need")
     )
     longest_need = wild.agg(F.coalesce(F.max("need"), F.lit(-1))).scalar()
@@ -173,14 +194,7 @@ def search_batch(catalog: DataFrame, queries: DataFrame) -> DataFrame:
     )
     from_length = wild.join(lengths, "need").select("query", "track_id")
 
-    candidates = from_grams.unionByName(from_length).distinct()
-    patterns = parsed.select("query", "pattern")
-    return (
-        candidates.join(patterns, "query")
-        .join(catalog.select("track_id", *SEARCHED_FIELDS), "track_id")
-        .where(_matches_any(F.col("pattern")))
-        .select("query", "track_id")
-    )
+    return from_grams.unionByName(from_length).distinct()
 
 
 def search_zero_results(catalog: DataFrame, shop_event: DataFrame) -> DataFrame:
@@ -191,7 +205,7 @@ def search_zero_results(catalog: DataFrame, shop_event: DataFrame) -> DataFrame:
         searches.join(found, "query", "left_anti")
         .groupBy("query")
         .agg(
-            F.count(F.lit(1)).alias("searches"),
+            F.countDistinct("event_id").alias("searches"),
             F.countDistinct("session_id").alias("sessions"),
         )
     )
@@ -200,7 +214,7 @@ def search_zero_results(catalog: DataFrame, shop_event: DataFrame) -> DataFrame:
 def search_terms_top(shop_event: DataFrame, top: int = 20) -> DataFrame:
     """The top most frequent search terms: trimmed, lower-cased, empty ones dropped."""
     terms = (
-        typed_searches(shop_event)
+        distinct_by_key(typed_searches(shop_event), "event_id")
         .select(F.lower(strip_unicode_space(F.col("query"))).alias("term"))
         .where(F.length("term") > 0)
     )

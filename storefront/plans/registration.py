@@ -77,11 +77,11 @@ class SignupBatch:
 def judge_reasons(signup: DataFrame, account: DataFrame, route: str = BOTH) -> DataFrame:
     """Every distinct sign-up of the chosen route(s) with its reason (null = created),
     judged against the stored accounts; no user ids yet."""
-    rows = signups(signup)
     if route == PUBLIC:
-        rows = rows.where(F.col("actor_email").isNull())
+        signup = signup.where(F.col("actor_email").isNull())
     elif route == ADMIN:
-        rows = rows.where(F.col("actor_email").isNotNull())
+        signup = signup.where(F.col("actor_email").isNotNull())
+    rows = signups(signup)
 
     actors = accounts_by_email(account).select(
         F.col("email").alias("actor_email"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storefront.functions.ids import assign_dense_ids, running_offsets
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 16])
+@pytest.mark.parametrize("buckets", [1, 3, 16, 200])
 def test_dense_ids_equal_global_numbering(spark, buckets):
     rng = random.Random(buckets)
     keys = rng.sample(range(1, 10**6), 300) + [10**15, 10**15 + 1, -5]
