@@ -180,7 +180,7 @@ def access_audit(auth_log: DataFrame, account: DataFrame) -> DataFrame:
     return classify_access(auth_entries(auth_log.where(F.col("route") != LOGIN_ROUTE)), account)
 
 
-# Reference SQL (DuckDB) over views named like the tables.
+# Expected-result SQL (DuckDB) over views named like the tables.
 EMAIL_VALID_SQL = r"""(email IS NOT NULL
   AND len(string_split(email, '@')) = 2
   AND regexp_matches(split_part(email, '@', 1), '^[^\pZ\p{Cc}()<>\[\]:;,"\\]{1,64}$')

@@ -132,7 +132,7 @@ def customer_names(shopper: DataFrame) -> DataFrame:
     return shopper.select("customer_id", full_name().alias("customer"))
 
 
-# Reference SQL (DuckDB) over views named like the tables.
+# Expected-result SQL (DuckDB) over views named like the tables.
 REQUESTS_SQL = "SELECT DISTINCT * FROM purchase_request"
 
 BASKET_PRICED_SET_SQL = """

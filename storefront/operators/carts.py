@@ -178,7 +178,7 @@ def popular_tracks(shop_event: DataFrame, support: float = 0.01) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over views named like the tables.
+# Expected-result SQL (DuckDB) over views named like the tables.
 CART_SEGMENTS_SQL = """
 WITH e AS (SELECT DISTINCT * FROM shop_event)
 SELECT event_id, session_id,

@@ -132,7 +132,7 @@ def full_name(first: str = "first_name", last: str = "last_name") -> F.Column:
     return join_present(" ", F.col(first), F.col(last))
 
 
-# Reference SQL (DuckDB) over views named like the tables.
+# Expected-result SQL (DuckDB) over views named like the tables.
 CATALOG_ENRICHED_SQL = """
 SELECT t.track_id, t.name, CAST(t.unit_price AS DOUBLE) AS unit_price,
        al.title AS album, ar.name AS artist, g.name AS genre

@@ -225,7 +225,7 @@ def invoice_total_quantiles(
     ).select(F.col("p.q").cast("double").alias("q"), F.col("p.value").cast("decimal(10,2)").alias("value"))
 
 
-# Reference SQL (DuckDB) over views named like the tables.
+# Expected-result SQL (DuckDB) over views named like the tables.
 INVOICE_DETAIL_SQL = """
 SELECT l.invoice_line_id, l.invoice_id, l.track_id, l.unit_price, l.quantity,
        i.invoice_date, i.customer_id, s.first_name, s.last_name, t.name AS track_name

@@ -187,7 +187,7 @@ def write_quality_report(report: DataFrame, path: str) -> None:
     report.write.mode("overwrite").partitionBy("check").parquet(path)
 
 
-# Reference SQL (DuckDB) over views named like the tables.
+# Expected-result SQL (DuckDB) over views named like the tables.
 def _column_violations_sql() -> str:
     parts = []
     for table, column, limit in schemas.MAX_LENGTHS:

@@ -229,7 +229,7 @@ def blank_query(query: Column) -> Column:
     return is_blank(query)
 
 
-# Reference SQL (DuckDB). The pattern rewrite mirrors substring_pattern.
+# Expected-result SQL (DuckDB). The pattern rewrite mirrors substring_pattern.
 PATTERN_SQL = r"regexp_replace('%' || {q} || '%', '(\\[%_\\])|\\(.)', '\1\2', 'gs')"
 
 SEARCH_TRACKS_SQL = (

@@ -308,7 +308,7 @@ def assign_invoice_ids(purchase_request: DataFrame, invoice: DataFrame) -> DataF
     )
 
 
-# Reference SQL (DuckDB) over views named like the tables.
+# Expected-result SQL (DuckDB) over views named like the tables.
 _CLASSIFY_SQL = """
 WITH r AS (SELECT DISTINCT * FROM purchase_request),
 items AS ({items}),

@@ -168,7 +168,7 @@ def users_append(signup: DataFrame, account: DataFrame) -> DataFrame:
     return accounts_after(account, judge_signups(signup, account, BOTH))
 
 
-# Reference SQL (DuckDB) over views named like the tables.
+# Expected-result SQL (DuckDB) over views named like the tables.
 _NORMALIZED = (
     "CASE WHEN coalesce((email IS NOT NULL AND len(string_split(email, '@')) = 2"
     r""" AND regexp_matches(split_part(email, '@', 1), '^[^\pZ\p{Cc}()<>\[\]:;,"\\]{1,64}$')"""

@@ -19,6 +19,7 @@ RAW_BODY = T.StructType(
     [
         T.StructField("customer_id", T.StringType()),
         T.StructField("track_ids", T.ArrayType(T.StringType())),
+        T.StructField("_unreadable", T.StringType()),
     ]
 )
 
@@ -40,7 +41,10 @@ def parse_purchase_bodies(bodies: DataFrame, body_col: str = "body") -> DataFram
     when a present field could not be read as an integer, including an element
     of track_ids; a missing field is left to validation).
     """
-    parsed = bodies.withColumn("_b", F.from_json(F.col(body_col), RAW_BODY))
+    parsed = bodies.withColumn(
+        "_b",
+        F.from_json(F.col(body_col), RAW_BODY, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unreadable"}),
+    )
     raw_ids = F.col("_b.track_ids")
     ids = F.transform(raw_ids, _lax_long)
     bad_customer = F.col("_b.customer_id").isNotNull() & _lax_long(F.col("_b.customer_id")).isNull()
@@ -52,7 +56,12 @@ def parse_purchase_bodies(bodies: DataFrame, body_col: str = "body") -> DataFram
         *[c for c in bodies.columns],
         _lax_long(F.col("_b.customer_id")).alias("customer_id"),
         ids.alias("track_ids"),
-        (F.col("_b").isNull() | bad_customer | F.coalesce(bad_item, F.lit(False))).alias("parse_error"),
+        (
+            F.col("_b").isNull()
+            | F.col("_b._unreadable").isNotNull()
+            | bad_customer
+            | F.coalesce(bad_item, F.lit(False))
+        ).alias("parse_error"),
     )
 
 
@@ -93,7 +102,7 @@ def write_split_requests(purchase_request: DataFrame, valid_path: str, quarantin
     quarantined.write.mode("overwrite").parquet(quarantine_path)
 
 
-# Reference SQL (DuckDB) over views named like the tables.
+# Expected-result SQL (DuckDB) over views named like the tables.
 PURCHASE_REQUEST_VALIDATE_SQL = """
 WITH r AS (SELECT DISTINCT * FROM purchase_request),
 p AS (SELECT request_id, track_ids,

@@ -154,7 +154,7 @@ def typed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB) over views named like the tables.
+# Expected-result SQL (DuckDB) over views named like the tables.
 TYPED_LOAD_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS rows FROM {name}" for name in schemas.STORED_TABLES
 )

@@ -11,7 +11,7 @@ from tests.shop_rows import T0, frame
 
 
 def replay(events):
-    """Reference: walk each session in (ts, event_id) order."""
+    """Expected result: walk each session in (ts, event_id) order."""
     contents, sizes, baskets, segments = {}, {}, {}, {}
     by_session = {}
     for e in {e[0]: e for e in events}.values():

@@ -1,4 +1,4 @@
-"""Every job against its reference SQL, over whole tables: a regular set and one
+"""Every job against its expected-result SQL in DuckDB, over whole tables: a regular set and one
 with nulls, repeated rows and repeated keys."""
 
 import pytest
