@@ -69,6 +69,7 @@ def running_offsets(
     start: Column | int = 0,
     bounds_from: DataFrame | None = None,
     buckets: int | None = None,
+    bounds: Sequence[int] | None = None,
 ) -> DataFrame:
     """Add out_col = start + the sum of weight over all rows strictly before each row
     in ascending order_by (weight 1 when not given, which counts the rows before).
@@ -76,12 +77,14 @@ def running_offsets(
     order_by must be unique per row and its first column an integer key. The
     range bounds are taken from bounds_from (any frame with that column whose
     values spread like df's; df itself by default), which lets a caller use a
-    cheap scan of a raw table instead of recomputing df.
+    cheap scan of a raw table instead of recomputing df; precomputed bounds can
+    be passed instead, so several numberings share one quantile pass.
     """
     first = order_by[0]
-    n = buckets or default_buckets(df)
-    source = (bounds_from if bounds_from is not None else df).select(first)
-    bounds = range_bounds(source, first, n)
+    if bounds is None:
+        n = buckets or default_buckets(df)
+        source = (bounds_from if bounds_from is not None else df).select(first)
+        bounds = range_bounds(source, first, n)
     start_col = start if isinstance(start, Column) else F.lit(start)
     weight_col = weight if weight is not None else F.lit(1)
 
@@ -109,6 +112,7 @@ def assign_dense_ids(
     start: Column | int = 0,
     bounds_from: DataFrame | None = None,
     buckets: int | None = None,
+    bounds: Sequence[int] | None = None,
 ) -> DataFrame:
     """Add id_col = start + rank (1, 2, ...) of each row in ascending order_by.
 
@@ -117,7 +121,13 @@ def assign_dense_ids(
     """
     start_col = start if isinstance(start, Column) else F.lit(start)
     return running_offsets(
-        df, order_by, id_col, start=start_col + F.lit(1), bounds_from=bounds_from, buckets=buckets
+        df,
+        order_by,
+        id_col,
+        start=start_col + F.lit(1),
+        bounds_from=bounds_from,
+        buckets=buckets,
+        bounds=bounds,
     )
 
 

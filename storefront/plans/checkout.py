@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefront import schemas
-from storefront.functions.ids import assign_dense_ids, max_key, running_offsets
+from storefront.functions.ids import assign_dense_ids, default_buckets, max_key, range_bounds, running_offsets
 from storefront.functions.text import iso_timestamp
 from storefront.session import materialize
 from storefront.operators.baskets import (
@@ -57,7 +57,7 @@ class CheckoutBatch:
     priced: DataFrame
     mode: str
     line_start: F.Column
-    bounds_from: DataFrame
+    bounds: list[int]
 
     @property
     def invoices(self) -> DataFrame:
@@ -85,7 +85,7 @@ class CheckoutBatch:
             "_line_base",
             weight=F.col("_line_count"),
             start=self.line_start,
-            bounds_from=self.bounds_from,
+            bounds=self.bounds,
         ).select("request_id", "invoice_id", "_line_base")
         order = "track_id" if self.mode == STRICT else "position"
         line_rank = F.row_number().over(Window.partitionBy("request_id").orderBy(order))
@@ -166,12 +166,14 @@ def run_checkout(
     # Invoices, rejects and key ranges all read the classification: write it once.
     classified = materialize(classified, f"checkout-{mode}")
     invoiced = classified.where(F.col("reason").isNull())
+    # One quantile pass over the raw request ids serves both invoice and line keys.
+    bounds = range_bounds(purchase_request.select("request_id"), "request_id", default_buckets(classified))
     numbered = assign_dense_ids(
         invoiced,
         ["request_id"],
         "invoice_id",
         start=max_key(invoice, "invoice_id"),
-        bounds_from=purchase_request,
+        bounds=bounds,
     )
     invoiced_out = numbered.select(
         "request_id",
@@ -202,7 +204,7 @@ def run_checkout(
         priced=lines,
         mode=mode,
         line_start=line_start,
-        bounds_from=purchase_request,
+        bounds=bounds,
     )
 
 
