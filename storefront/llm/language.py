@@ -122,10 +122,10 @@ def train(words: list[bytes], languages: np.ndarray, classes: int, rounds: int =
             scores = np.exp(scores - scores.max(2, keepdims=True))
             error = scores / scores.sum(2, keepdims=True)
             error[:, np.arange(len(part)), languages[part]] -= 1
-            error *= filled.T[:, :, None] / filled.sum()
+            error *= (filled.T[:, :, None] / filled.sum()).astype(np.float32)
             slopes["bias"] = error.sum((0, 1))
             for way, trace in traces.items():
-                slopes[f"{way}_out"] = np.einsum("twh,twc->hc", states[way], error)
+                slopes[f"{way}_out"] = states[way].reshape(-1, HIDDEN).T @ error.reshape(-1, classes)
                 _back(weights, way, x, filled, trace, error @ weights[f"{way}_out"].T, slopes)
             step += 1
             rate = 0.015 * (1 - round_ / rounds)
