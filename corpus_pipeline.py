@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.llm import bpe, quality
+from storefront.llm import bpe, decontamination, near_duplicates, quality, repeats
 from storefront.llm.jobs import table, tokenizer_path
 from storefront.session import materialize
 
@@ -22,6 +22,24 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return scored.where(F.col("_score") >= GOOD_QUALITY).drop("_score")
 
 
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of each group of near copies, the document of smallest doc_id."""
+    groups = near_duplicates.group_near_duplicates(docs)
+    return docs.join(groups.where("doc_id <> class_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the passages that an earlier one holds already."""
+    cut = repeats.cut_repeats(docs, letters=True)
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    leaks = decontamination.find_leaks(docs, table(spark, sf_dir, "benchmark"))
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
 def add_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document with its token ids (packed 32-bit integers) and the text they decode to."""
     tokenizer = tokenizer_path()
@@ -30,6 +48,9 @@ def add_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality classifier", keep_good_quality),
+    ("MinHash near-duplicates", keep_one_of_near_copies),
+    ("suffix-array repeats", cut_repeated_passages),
+    ("benchmark decontamination", drop_benchmark_leaks),
     ("byte-pair encoding", add_tokens),
 ]
 

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storefront.llm import bpe, language, quality, sharding, topk, warc
+from storefront.llm import bpe, decontamination, language, near_duplicates, quality, repeats, sharding, topk, warc
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -25,6 +25,11 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with the place of each."""
+    return decontamination.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five vectors of largest inner product for every fiftieth embedding."""
     return topk.nearest_embeddings(table(spark, tables_dir, "embeddings"))
@@ -35,6 +40,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.rate_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that stand earlier already."""
+    return repeats.repeats_by_document(table(spark, tables_dir, "documents"))
+
+
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded again."""
     return bpe.token_digests(table(spark, tables_dir, "documents"), tokenizer_path())
@@ -53,3 +63,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pages written as WARC archives, read back and assembled by capture."""
     return warc.archive_pages(table(spark, tables_dir, "pages"))
+
+
+def near_duplicates_by_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicates.group_near_duplicates(table(spark, tables_dir, "documents"))
