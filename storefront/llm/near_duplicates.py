@@ -23,6 +23,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 ROWS = 6
+PAIRS_PER_TEXT = 8
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 #: Chance of at most 0, 1, 2, ... darts in a region of unit area (Poisson, mean 1), by 2 ** 32.
 _DARTS = np.cumsum(np.exp(-1) / np.cumprod(np.r_[1.0, np.arange(1, 12)])) * 2**32
@@ -76,12 +77,17 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in runs_of_texts(batch["text"]):
             row, elements = weighted_elements(texts, SHINGLE_WORDS)
             coordinates = signatures(row, elements, texts.rows)
+            weight = np.bincount(row, minlength=texts.rows)
             bands = np.zeros((texts.rows, BANDS), np.uint64)
             for i in range(ROWS):
                 bands = mixed(bands * _GOLDEN + coordinates[:, i::ROWS] + np.arange(BANDS, dtype=np.uint64))
+            # Similar texts weigh nearly the same: they are in one weight class or in two that
+            # meet, so every text enters its own class and the next.
+            weight_class = np.floor(np.log(np.maximum(weight, 1)) / np.log(1.001 / SIMILARITY)).astype(np.uint64)
+            bands = np.concatenate([mixed(bands + mixed(weight_class + np.uint64(i))[:, None]) for i in (1, 2)], 1)
             content = _content(texts)
-            filled = np.bincount(row, minlength=texts.rows) > 0
-            offsets = np.r_[0, np.cumsum(np.where(filled, BANDS, 0))].astype(np.int32)
+            filled = weight > 0
+            offsets = np.r_[0, np.cumsum(np.where(filled, 2 * BANDS, 0))].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"].slice(texts.first, texts.rows), pa.array(content[:, 0]), pa.array(content[:, 1]),
@@ -138,29 +144,38 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def similar_pairs(texts: DataFrame, bands: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all similar texts which share a band.
+    """Links (a, b) that connect the similar texts which share a band.
 
-    In a band, every text is compared with the smallest id. Texts that differ from it
-    stay in the band and are compared with the smallest of the rest, and so on; no round
-    makes more pairs than there are texts in bands.
+    All pairs of a band are compared as soon as they are few: at most PAIRS_PER_TEXT for
+    each text in it, over all bands. Until then, every text is compared with the smallest
+    id of its band, and only texts that differ from that one stay in the band. A large
+    group of near copies so leaves after one round, and no round makes pairs out of
+    proportion to the texts. None means that no two texts share a band.
     """
-    links = None
-    tried = None
+    links = tried = None
     while True:
-        least = bands.groupBy("band").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-        least = materialize(least, "band-heads")
-        if least.isEmpty():
+        sizes = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        texts_left, pairs_left = sizes.agg(F.sum("n"), F.sum(F.expr("n * (n - 1.0D) / 2"))).first()
+        if not texts_left:
             return links
-        members = materialize(bands.join(least, "band").where("id > a"), "band-members")
+        last = pairs_left <= PAIRS_PER_TEXT * texts_left
+        if last:
+            heads = bands.withColumnRenamed("id", "a")
+        else:
+            heads = materialize(bands.groupBy("band").agg(F.min("id").alias("a")), "band-heads")
+        members = materialize(bands.join(heads, "band").where("id > a"), "band-members")
         pairs = members.select("a", F.col("id").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = materialize(pairs, "pairs")
         with_texts = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("a_text")), "a").join(
             texts.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b"
         )
-        found = materialize(with_texts.mapInArrow(_compare, "a long, b long"), "similar")
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
+        found = with_texts.mapInArrow(_compare, "a long, b long")
+        links = materialize(found if links is None else links.unionByName(found), "similar")
+        if last:
+            return links
+        tried = pairs if tried is None else materialize(tried.unionByName(pairs), "tried")
         bands = members.join(links.withColumnRenamed("b", "id"), ["a", "id"], "left_anti").select("band", "id")
 
 
