@@ -23,7 +23,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 ROWS = 6
-PAIRS_PER_TEXT = 8
+PAIRS_PER_TEXT = 2
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 #: Chance of at most 0, 1, 2, ... darts in a region of unit area (Poisson, mean 1), by 2 ** 32.
 _DARTS = np.cumsum(np.exp(-1) / np.cumprod(np.r_[1.0, np.arange(1, 12)])) * 2**32
@@ -152,7 +152,7 @@ def similar_pairs(texts: DataFrame, bands: DataFrame) -> DataFrame:
     group of near copies so leaves after one round, and no round makes pairs out of
     proportion to the texts. None means that no two texts share a band.
     """
-    links = tried = None
+    links = None
     while True:
         sizes = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         texts_left, pairs_left = sizes.agg(F.sum("n"), F.sum(F.expr("n * (n - 1.0D) / 2"))).first()
@@ -162,12 +162,9 @@ def similar_pairs(texts: DataFrame, bands: DataFrame) -> DataFrame:
         if last:
             heads = bands.withColumnRenamed("id", "a")
         else:
-            heads = materialize(bands.groupBy("band").agg(F.min("id").alias("a")), "band-heads")
+            heads = bands.groupBy("band").agg(F.min("id").alias("a"))
         members = materialize(bands.join(heads, "band").where("id > a"), "band-members")
         pairs = members.select("a", F.col("id").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = materialize(pairs, "pairs")
         with_texts = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("a_text")), "a").join(
             texts.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b"
         )
@@ -175,7 +172,6 @@ def similar_pairs(texts: DataFrame, bands: DataFrame) -> DataFrame:
         links = materialize(found if links is None else links.unionByName(found), "similar")
         if last:
             return links
-        tried = pairs if tried is None else materialize(tried.unionByName(pairs), "tried")
         bands = members.join(links.withColumnRenamed("b", "id"), ["a", "id"], "left_anti").select("band", "id")
 
 
