@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 # Characters a local part may not contain: separators (\p{Z}), control
 # characters (\p{Cc}) and the specials ( ) < > [ ] : ; , " \.
-LOCAL_PART = r'^[^\p{Z}\p{Cc}()<>\[\]:;,"\\]{1,64}$'
+LOCAL_PART = r'\A[^\p{Z}\p{Cc}()<>\[\]:;,"\\]{1,64}\z'
 DOMAIN = (
-    r"^[A-Za-z0-9]([A-Za-z0-9-]{0,61}[A-Za-z0-9])?"
-    r"(\.[A-Za-z0-9]([A-Za-z0-9-]{0,61}[A-Za-z0-9])?)+$"
+    r"\A[A-Za-z0-9]([A-Za-z0-9-]{0,61}[A-Za-z0-9])?"
+    r"(\.[A-Za-z0-9]([A-Za-z0-9-]{0,61}[A-Za-z0-9])?)+\z"
 )
-LAST_LABEL = r"\.[A-Za-z][^.]*$"
+LAST_LABEL = r"\.[A-Za-z][^.]*\z"
 
 
 def email_local(email: Column) -> Column:

@@ -48,8 +48,14 @@ def strip_unicode_space(text: Column) -> Column:
 
 def iso_timestamp(ts: Column) -> Column:
     """ISO-8601 text 'YYYY-MM-DDTHH:MM:SS.ffffff', without the fraction when it is zero."""
-    full = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    return F.regexp_replace(full, r"\.000000$", "")
+    text = F.translate(ts.cast("string"), " ", "T")  # a timestamp without zone is never converted
+    fraction = F.rpad(F.substring_index(text, ".", -1), 6, "0")
+    return F.when(F.contains(text, F.lit(".")), F.concat(F.substring_index(text, ".", 1), F.lit("."), fraction)).otherwise(text)
+
+
+def whole_second(ts: Column) -> Column:
+    """The timestamp's text up to its second; sorts by time, whatever the session's time zone."""
+    return F.substring(ts.cast("string"), 1, 19)
 
 
 def join_present(sep: str, *parts: Column) -> Column:

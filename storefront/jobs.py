@@ -24,6 +24,7 @@ from storefront.streaming import signups as signup_streams
 
 # Defaults of the parameterised lookups.
 DEFAULT_QUERY = "dri"
+DEFAULT_EMAIL = "ulcro1@post.example"
 DEFAULT_TRACK_ID = 1
 DEFAULT_CUSTOMER_ID = 1
 DEFAULT_TRACK_IDS: tuple[int | None, ...] = (1, 2, 2, 3, None, -5)
@@ -212,13 +213,9 @@ def signup_first_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.signup_first_wins(ShopTables(spark, tables_dir).signup)
 
 
-def user_profile(spark: SparkSession, tables_dir: str, email: str | None = None) -> DataFrame:
-    """Profile lookup by exact email; without an email, looks up the lowest user_id's address."""
-    t = ShopTables(spark, tables_dir)
-    if email is None:
-        first = t.account.orderBy("user_id").select("email").limit(1).collect()
-        email = first[0]["email"] if first else None
-    return accounts.user_profile(t.account, email)
+def user_profile(spark: SparkSession, tables_dir: str, email: str | None = DEFAULT_EMAIL) -> DataFrame:
+    """Email and role of the account with exactly this address; no row for null."""
+    return accounts.user_profile(ShopTables(spark, tables_dir).account, email)
 
 
 def admin_users(spark: SparkSession, tables_dir: str) -> DataFrame:

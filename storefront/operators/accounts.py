@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront import schemas
+from storefront.functions.text import whole_second
 from storefront.functions.email import email_is_valid, email_normalized
 from storefront.functions.rows import distinct_by_key
 
@@ -164,7 +165,7 @@ def classify_access(entries: DataFrame, account: DataFrame) -> DataFrame:
     )
     matched = uses.join(roles, "subject", "left")
     expired = F.col("token_expires_at").isNull() | (
-        F.date_trunc("second", "token_expires_at") < F.date_trunc("second", "logged_at")
+        whole_second(F.col("token_expires_at")) < whole_second(F.col("logged_at"))
     )
     outcome = (
         F.when(expired, "expired")
@@ -276,8 +277,4 @@ FROM u LEFT JOIN a ON a.email = u.email
 """
 )
 
-USER_PROFILE_FIRST_ACCOUNT_SQL = (
-    "SELECT email, role FROM ("
-    + ACCOUNT_BY_EMAIL_SQL
-    + ") a WHERE email = (SELECT email FROM account ORDER BY user_id LIMIT 1)"
-)
+USER_PROFILE_SQL = "SELECT email, role FROM (" + ACCOUNT_BY_EMAIL_SQL + ") a WHERE email = '{email}'"

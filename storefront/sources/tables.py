@@ -8,7 +8,6 @@ DataFrame of the declared schema, as a freshly created database would.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storefront import schemas
+from storefront.session import hadoop_path
 
 
 class SchemaMismatch(ValueError):
@@ -26,13 +26,14 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _table_exists(spark: SparkSession, base_dir: str, path: str) -> bool:
+    """Look the table up as Spark would; a missing base folder is an error, not an empty shop."""
+    files, where = hadoop_path(spark, path)
+    if files.exists(where):
+        return True
+    if not files.exists(hadoop_path(spark, base_dir)[1]):
+        raise FileNotFoundError(f"no folder of tables at {base_dir}")
+    return False
 
 
 def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None:
@@ -57,7 +58,7 @@ def read_table(
     """Read one table with its declared schema; empty when the file is absent."""
     declared = schema or schemas.ALL_TABLES[name]
     path = table_path(base_dir, name)
-    if not _path_exists(spark, path):
+    if not _table_exists(spark, base_dir, path):
         return spark.createDataFrame([], declared)
     check_schema(spark.read.parquet(path).schema, declared, name)
     return spark.read.schema(declared).parquet(path)

@@ -51,4 +51,5 @@ def access_audit_stream(
     run_until_caught_up(
         start_access_audit_stream(spark, log_folder, account, out_path, checkpoint, max_files_per_trigger)
     )
-    return spark.read.parquet(out_path)
+    schema = classify_access(spark.createDataFrame([], schemas.AUTH_LOG), account).schema
+    return spark.read.schema(schema).parquet(out_path)

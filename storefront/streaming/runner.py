@@ -27,13 +27,13 @@ def read_table_stream(
 ) -> DataFrame:
     """Stream the Parquet files of one table as they arrive in folder.
 
-    Files are matched by name: '<table>.parquet' and '<table>-*.parquet' (or
-    any .parquet file when the folder holds only this table).
+    '<table>.parquet' and '<table>-*.parquet' belong to the table, each as a file
+    or as a folder of part files.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}{{,-*}}.parquet")
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

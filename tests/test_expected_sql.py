@@ -59,7 +59,7 @@ CASES = [
     ("password_policy", jobs.password_policy, accounts.PASSWORD_POLICY_SQL),
     ("signups_new", jobs.signups_new, accounts.SIGNUPS_NEW_SQL),
     ("signup_first_wins", jobs.signup_first_wins, accounts.SIGNUP_FIRST_WINS_SQL),
-    ("user_profile", jobs.user_profile, accounts.USER_PROFILE_FIRST_ACCOUNT_SQL),
+    ("user_profile", jobs.user_profile, accounts.USER_PROFILE_SQL.format(email=jobs.DEFAULT_EMAIL)),
     ("admin_users", jobs.admin_users, accounts.ADMIN_USERS_SQL),
     ("login_resolve", jobs.login_resolve, accounts.LOGIN_RESOLVE_SQL),
     ("access_audit", jobs.access_audit, accounts.ACCESS_AUDIT_SQL),
