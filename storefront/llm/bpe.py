@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from storefront.llm.textbytes import prefix_hashes, substring_hashes
 
 NEVER = np.iinfo(np.int64).max
-CACHED_WORDS = 150_000
+CACHED_WORDS = 100_000
 BATCH_BYTES = 1 << 20
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _ODD_SPACE = re.compile("[\x1c-\x1f]")

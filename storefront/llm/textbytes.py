@@ -1,6 +1,6 @@
 """Texts of an Arrow batch as numpy arrays: bytes, words, word shingles.
 
-All functions work on runs of whole texts of about a megabyte, so the memory of
+All functions work on runs of whole texts of about half a megabyte, so the memory of
 a task does not depend on how many rows a batch holds; only a single longer text
 makes a longer run. A word is a maximal run of ASCII letters, digits and
 non-ASCII bytes; ASCII letters are folded to lower case.
@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
