@@ -21,9 +21,9 @@ from storefront.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+DISTANCE = 1 - SIMILARITY + 1e-12
 BANDS = 20
 ROWS = 6
-PAIRS_PER_TEXT = 2
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 #: Chance of at most 0, 1, 2, ... darts in a region of unit area (Poisson, mean 1), by 2 ** 32.
 _DARTS = np.cumsum(np.exp(-1) / np.cumprod(np.r_[1.0, np.arange(1, 12)])) * 2**32
@@ -97,26 +97,31 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every text as its weighted elements, as 32-bit hashes."""
+    for batch in batches:
+        for texts in runs_of_texts(batch["text"]):
+            row, elements = weighted_elements(texts, SHINGLE_WORDS)
+            bounds = np.searchsorted(row, np.arange(texts.rows + 1))
+            short = (elements >> np.uint64(32)).astype(np.uint32)
+            kept = [np.unique(short[i:j]) for i, j in zip(bounds[:-1], bounds[1:])]
+            offsets = np.cumsum([0, *map(len, kept)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(kept).view(np.int32)))
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"].slice(texts.first, texts.rows), lists], ["id", "elements"]
+            )
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose texts are similar enough, by exact weighted Jaccard similarity."""
+    """The weighted Jaccard distance of each pair, from all elements of both texts."""
     for batch in batches:
-        for at in range(0, batch.num_rows, 200):
-            part = batch.slice(at, 200)
-            alike = np.zeros(part.num_rows, bool)
-            keys = []
-            for side in ("a_text", "b_text"):
-                found = [
-                    np.stack([(row + texts.first).astype(np.uint64), elements], 1)
-                    for texts in runs_of_texts(part[side])
-                    for row, elements in [weighted_elements(texts, SHINGLE_WORDS)]
-                ]
-                pairs = np.concatenate(found)
-                keys.append(((pairs[:, 0] << np.uint64(56)) | (pairs[:, 1] >> np.uint64(8))))
-            shared = np.intersect1d(*map(np.unique, keys), assume_unique=True)
-            count = lambda k: np.bincount((k >> np.uint64(56)).astype(np.int64), minlength=part.num_rows)
-            both = count(shared)
-            alike = both >= SIMILARITY * (count(keys[0]) + count(keys[1]) - both)
-            yield part.select(["a", "b"]).filter(pa.array(alike & (both > 0)))
+        distance = np.ones(batch.num_rows)
+        for i, pair in enumerate(zip(batch["a_elements"], batch["b_elements"])):
+            one, other = (side.values.to_numpy() for side in pair)
+            either = np.sort(np.concatenate([one, other]), kind="stable")
+            shared = np.count_nonzero(either[1:] == either[:-1])
+            distance[i] = 1 - shared / max(len(either) - shared, 1)
+        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(distance)], ["a", "b", "distance"])
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -143,36 +148,75 @@ def components(links: DataFrame) -> DataFrame:
     return links.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(roots.withColumn("root", F.col("node")))
 
 
-def similar_pairs(texts: DataFrame, bands: DataFrame) -> DataFrame:
-    """Links (a, b) that connect the similar texts which share a band.
+def compare_pairs(pairs: DataFrame, elements: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the distance of their texts, as a written table."""
+    first, second = (elements.select(F.col("id").alias(side), F.col("elements").alias(f"{side}_elements")) for side in "ab")
+    with_elements = pairs.select("a", "b").distinct().join(first, "a").join(second, "b")
+    compared = with_elements.select("a", "b", "a_elements", "b_elements").mapInArrow(_compare, "a long, b long, distance double")
+    return materialize(compared, "compared")
+
 
-    All pairs of a band are compared as soon as they are few: at most PAIRS_PER_TEXT for
-    each text in it, over all bands. Until then, every text is compared with the smallest
-    id of its band, and only texts that differ from that one stay in the band. A large
-    group of near copies so leaves after one round, and no round makes pairs out of
-    proportion to the texts. None means that no two texts share a band.
+def rare_elements(elements: DataFrame) -> DataFrame:
+    """(id, size, place, key) for the rarest elements of each text; any two similar texts share one.
+
+    Similar texts differ in at most a fifth of their elements. So of a text's elements in
+    order of rarity, the first fifth and one more hold one that the other text has among its own.
     """
-    links = None
-    while True:
-        sizes = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        texts_left, pairs_left = sizes.agg(F.sum("n"), F.sum(F.expr("n * (n - 1.0D) / 2"))).first()
-        if not texts_left:
-            return links
-        last = pairs_left <= PAIRS_PER_TEXT * texts_left
-        if last:
-            heads = bands.withColumnRenamed("id", "a")
-        else:
-            heads = bands.groupBy("band").agg(F.min("id").alias("a"))
-        members = materialize(bands.join(heads, "band").where("id > a"), "band-members")
-        pairs = members.select("a", F.col("id").alias("b")).distinct()
-        with_texts = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("a_text")), "a").join(
-            texts.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b"
-        )
-        found = with_texts.mapInArrow(_compare, "a long, b long")
-        links = materialize(found if links is None else links.unionByName(found), "similar")
-        if last:
-            return links
-        bands = members.join(links.withColumnRenamed("b", "id"), ["a", "id"], "left_anti").select("band", "id")
+    each = elements.select("id", F.explode("elements").alias("key"))
+    counted = each.join(each.groupBy("key").agg(F.count(F.lit(1)).alias("n")), "key")
+    ordered = counted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("keys"))
+    first = F.slice("keys", 1, (F.size("keys") * DISTANCE).cast("int") + 1)
+    placed = ordered.select("id", F.size("keys").alias("size"), F.posexplode(first).alias("place", "rare"))
+    return placed.where("rare.n > 1").select("id", "size", "place", "rare.key")
+
+
+def _pairs_between_groups(keys: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts in different parts that share a rare element early enough.
+
+    Texts of given sizes are similar only if they share a certain number of elements; their
+    first shared one then leaves room for the others after it. Only texts outside a key's
+    largest part look for partners, so a large group makes no pairs within itself.
+    """
+    sizes = keys.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
+    main = sizes.agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    keys = materialize(keys.join(main.select("key", "main"), "key"), "keys")
+    others = keys.where("part <> main").select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "part", "size", "place")))
+    needed = F.ceil((F.col("size") + F.col("other_size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6)
+    pairs = others.join(keys, "key").where(
+        F.expr("part <> other_part and (part = main or other_id < id)")
+        & (F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")) >= needed)
+    )
+    return pairs.select(F.least("other_id", "id").alias("a"), F.greatest("other_id", "id").alias("b"))
+
+
+def similar_groups(elements: DataFrame, bands: DataFrame) -> DataFrame:
+    """(node, root) for every text linked to a similar one.
+
+    First, every text is compared with one head of each of its bands: the text that shares
+    its bands with the most others (central), as the original of many copies does. That
+    settles most of a large group of near copies without pairs among them. If a band still
+    holds different groups, its texts are compared across groups where they share a rare
+    element, which loses no similar pair.
+    """
+    heads = bands.groupBy("band").agg(F.max(F.struct("central", "id")).alias("head")).select("band", F.col("head.id").alias("a"))
+    members = materialize(bands.join(heads, "band").select("band", "a", F.col("id").alias("b")), "band-members")
+    groups = _joined_groups(None, compare_pairs(members.where("a <> b"), elements))
+    parts = groups.select(F.col("node").alias("id"), F.col("root").alias("part"))
+    placed = members.withColumnRenamed("b", "id").join(parts, "id", "left").withColumn("part", F.coalesce("part", "id"))
+    # A band of two texts is settled by its head.
+    open_bands = placed.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("least"), F.max("part").alias("most"))
+    open_bands = open_bands.where("n > 2 and least < most").select("band")
+    left = materialize(placed.join(open_bands, "band", "left_semi").select("id", "part").distinct(), "unsettled")
+    rare = rare_elements(elements.join(left, "id", "left_semi"))
+    return _joined_groups(groups, compare_pairs(_pairs_between_groups(materialize(rare.join(left, "id"), "rare")), elements))
+
+
+def _joined_groups(groups: DataFrame | None, compared: DataFrame) -> DataFrame:
+    """The groups after the similar ones among the compared pairs are linked as well."""
+    links = compared.where(F.col("distance") <= DISTANCE).select("a", "b")
+    if groups is not None:
+        links = links.unionByName(groups.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b")))
+    return materialize(components(links), "groups")
 
 
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
@@ -194,14 +238,12 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
         .select(F.col("doc_id").alias("id"), F.explode("bands").alias("band"))
         .distinct()
     )
-    shared = bands.groupBy("band").count().where("count > 1").select("band")
-    bands = materialize(bands.join(shared, "band", "left_semi"), "bands")
-    texts = documents.withColumnRenamed("doc_id", "id").join(bands.select("id").distinct(), "id", "left_semi")
-    links = similar_pairs(materialize(texts.dropDuplicates(["id"]), "candidates"), bands)
-    classes = firsts.withColumn("class_id", F.col("id"))
-    if links is not None:
-        rooted = components(links).withColumnRenamed("node", "id")
-        classes = firsts.join(rooted, "id", "left").withColumn("class_id", F.coalesce("root", "id")).drop("root")
+    shared = materialize(bands.join(bands.groupBy("band").count().where("count > 1"), "band"), "bands")
+    bands = shared.join(shared.groupBy("id").agg(F.sum("count").alias("central")), "id").select("band", "id", "central")
+    texts = documents.withColumnRenamed("doc_id", "id").join(shared.select("id").distinct(), "id", "left_semi")
+    elements = materialize(texts.mapInArrow(_elements, "id long, elements array<int>").dropDuplicates(["id"]), "elements")
+    rooted = similar_groups(elements, bands).withColumnRenamed("node", "id")
+    classes = firsts.join(rooted, "id", "left").withColumn("class_id", F.coalesce("root", "id")).drop("root")
     members = materialize(signed.select("doc_id", *content).join(materialize(classes, "classes").drop("id"), content), "members")
     sizes = materialize(members.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size")), "class-sizes")
     return members.join(sizes, "class_id").select("doc_id", "class_id", "class_size")

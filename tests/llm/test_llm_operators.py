@@ -73,6 +73,27 @@ def test_near_duplicates(documents):
     assert classes[-6] == classes[-3] == classes[0] == -6
 
 
+def test_near_duplicate_groups_equal_those_of_all_pairs(spark):
+    """Copies of copies: many are similar to some other text of the group, but not to its head."""
+    draw, made = random.Random(5), [prose(50, 90).split()]
+    for i in range(150):
+        text = list(draw.choice(made))
+        for _ in range(draw.randint(1, 3)):
+            text[draw.randrange(len(text))] = f"new{i}x{draw.randrange(99)}"
+        made.append(text)
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in made]
+    root = list(range(len(made)))
+    for b in range(len(made)):
+        for a in range(b):
+            if root[a] != root[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(made)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.group_near_duplicates(table).collect()}
+    assert len(set(root)) > 1
+    assert [got[i] for i in range(len(made))] == root
+
+
 def test_benchmark_leaks(spark, documents):
     items = [(1, " ".join(prose(3, 3000).split()[500:530]).upper()), (2, prose(99, 30)), (3, "one two"), (4, None)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
