@@ -3,7 +3,7 @@
 All functions work on runs of whole texts of about half a megabyte, so the memory of
 a task does not depend on how many rows a batch holds; only a single longer text
 makes a longer run. A word is a maximal run of ASCII letters, digits and
-non-ASCII bytes; ASCII letters are folded to lower case.
+non-ASCII bytes; words that differ only in Unicode case are equal.
 """
 
 from __future__ import annotations
@@ -23,6 +23,11 @@ for _first, _last in ((48, 57), (97, 122), (128, 255)):
     _FOLD[_first : _last + 1] = np.arange(_first, _last + 1)
 _FOLD[65:91] = np.arange(97, 123)
 
+#: The first two bytes of every non-ASCII letter that has a lower case. All cased letters lie below U+20000.
+_CAPITAL = np.zeros((256, 256), bool)
+for _letter in filter(lambda c: c != c.lower(), map(chr, range(128, 0x20000))):
+    _CAPITAL[tuple(_letter.encode()[:2])] = True
+
 
 class Texts(NamedTuple):
     """Consecutive rows of a batch: row `first + i` is data[bounds[i]:bounds[i + 1]]."""
@@ -98,6 +103,21 @@ def substring_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np
     return mixed((sums[end] - sums[start]) * powers(_BASE_INVERSE, len(sums))[start])
 
 
+def _fold_capitals(data: np.ndarray, words: Words) -> None:
+    """Hash words with non-ASCII capitals by their lower case, which may have another length."""
+    at = np.flatnonzero(data[:-1] >= 0xC2)
+    at = at[_CAPITAL[data[at], data[at + 1]]]
+    if not len(at):
+        return
+    which = np.unique(np.searchsorted(words.start, at, "right") - 1)
+    spans = zip(words.start[which].tolist(), words.end[which].tolist())
+    raw = data.tobytes()
+    lower = [raw[a:b].decode("utf-8", "surrogateescape").lower().encode("utf-8", "surrogateescape") for a, b in spans]
+    bounds = np.cumsum([0, *map(len, lower)])
+    sums = prefix_hashes(np.frombuffer(b"".join(lower), np.uint8))
+    words.hash[which] = substring_hashes(sums, bounds[:-1], bounds[1:])
+
+
 def words_of(texts: Texts) -> Words:
     folded = _FOLD[texts.data]
     inside = folded != 0
@@ -111,7 +131,9 @@ def words_of(texts: Texts) -> Words:
     start = np.flatnonzero(inside & ~before)
     end = np.flatnonzero(inside & ~after) + 1
     row = np.searchsorted(texts.bounds, start, "right") - 1
-    return Words(row, start, end, substring_hashes(prefix_hashes(folded), start, end))
+    words = Words(row, start, end, substring_hashes(prefix_hashes(folded), start, end))
+    _fold_capitals(texts.data, words)
+    return words
 
 
 def shingles_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -102,6 +102,17 @@ def test_benchmark_leaks(spark, documents):
         assert [(r.doc_id, r.item_id, r.similarity) for r in found] == [(24, 1, 1.0)]
 
 
+def test_benchmark_leaks_in_accented_capitals(spark):
+    """Accented, Greek and Cyrillic words; the lower case of İ and Ⱥ has more bytes, that of ẞ fewer."""
+    item = " ".join(f"{a}{b}" for a in ("é", "ñandú", "über", "σοφόσ", "жук", "ⱥ", "i̇") for b in ("ra", "lu", "ße", "çõ"))
+    copy = item.replace("i̇", "İ").replace("ß", "ẞ").upper()
+    assert copy.lower() == item and len(copy.encode()) != len(item.encode())
+    documents = spark.createDataFrame([(1, f"Où: {copy}. Fin")], "doc_id long, text string")
+    (found,) = decontamination.find_leaks(documents, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert (found.item_id, found.similarity) == (5, 1.0)
+    assert documents.first().text.encode()[found.start_byte : found.end_byte].decode() == copy
+
+
 def test_fingerprint_lookup_misses_no_item_within_the_radius():
     draw = random.Random(2)
     index = decontamination.BenchmarkIndex([prose(i, 30) for i in range(40)])
