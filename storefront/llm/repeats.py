@@ -5,7 +5,9 @@ it, so equal windows share an anchor, whatever surrounds them. Only anchors that
 again matter. Where all copies also agree in their surroundings (one fragment), the
 first stays. Where they differ, the different fragments of an anchor meet in one shard;
 its suffix array, built by induced sorting, and the common prefixes of neighbouring
-suffixes tell which windows are equal and where each stands first.
+suffixes tell which windows are equal and where each stands first. An anchor with more
+fragments than a shard holds, as in a phrase that much of the corpus shares, has its
+windows compared by hash instead, so no task has to hold them all.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,6 +136,32 @@ def _compare_fragments(batches: Iterator[pa.RecordBatch], size: int) -> Iterator
         yield found(held)
 
 
+def _hash_windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Each window of the wanted fragments as the hashes of its two halves, 128 bits in all."""
+    for batch in batches:
+        texts = batch["text"].cast(pa.large_binary()).fill_null(b"")
+        for row in range(batch.num_rows):
+            data = np.frombuffer(texts[row].as_buffer(), np.uint8)
+            places = batch["places"][row].values
+            start, count = (places.field(name).to_numpy().astype(np.int64) for name in ("start", "windows"))
+            at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+            at = at[at + size <= len(data)]
+            sums = prefix_hashes(data)
+            head, tail = substring_hashes(sums, at, at + size // 2), substring_hashes(sums, at + size // 2, at + size)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(head.view(np.int64)), pa.array(tail.view(np.int64)), pa.repeat(batch["doc_id"][row], len(at)), pa.array(at.astype(np.int32))],
+                ["head", "tail", "doc_id", "start"],
+            )
+
+
+def _later_windows(windows: DataFrame) -> DataFrame:
+    """The windows that stand earlier too, however many are equal."""
+    place = F.struct("doc_id", "start")
+    first = windows.groupBy("head", "tail").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
+    first = materialize(first.where("copies > 1").drop("copies"), "first-windows")
+    return windows.join(first, ["head", "tail"]).where(place > F.col("first")).select("doc_id", "start", F.lit(1).alias("windows"))
+
+
 def earlier_passages(documents: DataFrame, size: int = SIZE) -> DataFrame:
     """doc_id, start, windows: runs of windows of `size` bytes that also start earlier.
 
@@ -144,22 +172,25 @@ def earlier_passages(documents: DataFrame, size: int = SIZE) -> DataFrame:
         raise ValueError(f"size must lie between {ANCHOR_BYTES + 1} and {MAX_PREFIX}")
     documents = documents.select("doc_id", "text").where("doc_id is not null")
     schema = "anchor long, fragment long, doc_id long, start int, windows int"
+    anchors = documents.mapInArrow(_anchors(size), schema)
+    again = materialize(anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "anchors-again")
+    repeated = materialize(anchors.join(again, "anchor"), "repeated-anchors")
     place = F.struct("doc_id", "start")
-    anchor = Window.partitionBy("anchor")
-    repeated = materialize(
-        documents.mapInArrow(_anchors(size), schema)
-        .withColumns({"copies": F.count(F.lit(1)).over(anchor), "least": F.min("fragment").over(anchor), "most": F.max("fragment").over(anchor)})
-        .where("copies > 1")
-        .withColumn("first", F.min(place).over(Window.partitionBy("anchor", "fragment")))
-        .select("anchor", "doc_id", "start", "windows", (F.col("least") != F.col("most")).alias("differ"), (place > F.col("first")).alias("again")),
-        "repeated-anchors",
-    )
-    wanted = (
-        repeated.where("differ and not again")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("places"))
+    first = materialize(
+        repeated.groupBy("anchor", "fragment").agg(F.min(place).alias("first"), F.first("windows").alias("windows"), F.count(F.lit(1)).alias("copies")),
+        "first-fragments",
     )
-    fragments = documents.join(wanted, "doc_id").mapInArrow(
+    copied = first.where("copies > 1").select("anchor", "fragment", "first")
+    passages = repeated.join(copied, ["anchor", "fragment"]).where(place > F.col("first")).select("doc_id", "start", "windows")
+
+    groups = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("windows") + size - 1).alias("bytes"))
+    groups = materialize(groups.where("n > 1").select("anchor", (F.col("bytes") > SHARD_BYTES).alias("large")), "differing-anchors")
+
+    def texts_with_places(large: bool) -> DataFrame:
+        wanted = first.join(groups.where(F.col("large") == large), "anchor").select("anchor", "first.*", "windows")
+        return documents.join(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("places")), "doc_id")
+
+    fragments = texts_with_places(False).mapInArrow(
         lambda batches: _cut_fragments(batches, size), "anchor long, doc_id long, start int, data binary"
     )
     compared = (
@@ -167,7 +198,11 @@ def earlier_passages(documents: DataFrame, size: int = SIZE) -> DataFrame:
         .sortWithinPartitions("anchor")
         .mapInArrow(lambda batches: _compare_fragments(batches, size), "doc_id long, start int, windows int")
     )
-    return repeated.where("again").select("doc_id", "start", "windows").unionByName(compared)
+    passages = passages.unionByName(compared)
+    if groups.where("large").isEmpty():
+        return passages
+    windows = texts_with_places(True).mapInArrow(lambda batches: _hash_windows(batches, size), "head long, tail long, doc_id long, start int")
+    return passages.unionByName(_later_windows(materialize(windows, "windows")))
 
 
 def _whole_letters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:

@@ -65,6 +65,34 @@ def test_repeated_passages_against_brute_force(documents, texts):
     assert "�" not in "".join(r.text for r in whole.collect())
 
 
+def test_a_phrase_in_most_texts_is_not_compared_in_one_piece(spark, monkeypatch):
+    """Phrases shorter and longer than a window, with other words around them in each text."""
+    short, long_ = prose(70, 15)[:70], prose(71, 40)[:150]
+    texts = [f"{prose(100 + i, 30)} {short} {prose(400 + i, 30)} {long_} {prose(700 + i % 200, 30)}" for i in range(300)]
+    compare, most = repeats._compare_fragments, 8_000
+
+    def watched(batches, size):
+        held = Counter()
+        for batch in batches:
+            for anchor, data in zip(batch["anchor"].to_pylist(), batch["data"].to_pylist()):
+                held[anchor] += len(data)
+            assert max(held.values(), default=0) <= most
+            yield from compare(iter([batch]), size)
+
+    monkeypatch.setattr(repeats, "SHARD_BYTES", most)
+    monkeypatch.setattr(repeats, "_compare_fragments", watched)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.kept_sha256 for r in repeats.repeats_by_document(table).collect()}
+    seen = set()
+    for doc_id, text in enumerate(texts):
+        data = text.encode()
+        gone = np.zeros(len(data), bool)
+        for i in range(len(data) - 99):
+            gone[i : i + 100] |= data[i : i + 100] in seen
+            seen.add(data[i : i + 100])
+        assert got[doc_id] == hashlib.sha256(bytes(b for b, out in zip(data, gone) if not out)).hexdigest()
+
+
 def test_near_duplicates(documents):
     classes = {r.doc_id: r.class_id for r in near_duplicates.group_near_duplicates(documents).collect()}
     assert len(classes) == 13
