@@ -25,6 +25,7 @@ MAX_WORD_BYTES = 24
 TRAINING_ROWS = 3_000
 TRAINING_WORDS = 24_000
 CACHED_WORDS = 250_000
+_DRAWS = (1 << 53) - 1
 _LETTERS = re.compile(r"[^\W\d_]+")
 _CUT = re.compile(rb".{1,%d}" % MAX_WORD_BYTES, re.S)
 
@@ -152,14 +153,19 @@ def fit_language(
 ) -> LanguageModel:
     """Learn from the texts and `lang` of documents, where both are given.
 
-    The fit runs on the Spark driver, so its input is bounded: about `max_rows` texts of up
-    to `max_text_bytes`, drawn evenly by a hash of doc_id, and `max_words` words of them.
+    The fit runs on the Spark driver, so its input is bounded: about `max_rows` texts, of
+    long ones the first `max_text_bytes` letters, and `max_words` words of them. Every
+    language gets an equal part of both and at least one text, however rare it is.
     """
-    usable = documents.select("doc_id", "text", "lang").where(
-        F.col("text").isNotNull() & F.col("lang").isNotNull() & (F.octet_length("text") <= max_text_bytes)
+    usable = documents.select("doc_id", F.substring("text", 1, max_text_bytes).alias("text"), "lang").where(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    share = min(1.0, max_rows / max(1, usable.count()))
-    drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    usable = usable.withColumn("draw", F.xxhash64("doc_id", "text").bitwiseAND(F.lit(_DRAWS)))
+    found = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.min("draw").alias("least")).collect()
+    each = max_rows / max(1, len(found))
+    bounds = [(r.lang, max(r.least, int(min(1.0, each / r.n) * _DRAWS))) for r in found]
+    shares = documents.sparkSession.createDataFrame(bounds, "lang string, bound long")
+    drawn = usable.join(F.broadcast(shares), "lang").where("draw <= bound")
     rows = drawn.orderBy("doc_id").select("text", "lang").toArrow().to_pylist()
     name, languages = uuid.uuid4().hex, sorted({r["lang"] for r in rows})
     said = [(word, languages.index(r["lang"])) for r in rows for word in words_of(r["text"])]
@@ -167,8 +173,9 @@ def fit_language(
         return LanguageModel(name, languages, {})
     random = np.random.default_rng(1)
     of = np.array([language for _, language in said])
-    each = max_words // len(languages)
-    chosen = np.concatenate([random.permutation(np.flatnonzero(of == i))[:each] for i in range(len(languages))])
+    # Words of a rare language are repeated, or the network would hardly ever choose it.
+    each = min(max(1, max_words // len(languages)), int(np.bincount(of).max()))
+    chosen = np.concatenate([np.resize(random.permutation(np.flatnonzero(of == i)), each) for i in range(len(languages))])
     pieces = [(piece, of[i]) for i in chosen for piece in word_pieces(said[i][0])]
     weights = train([p for p, _ in pieces], np.array([n for _, n in pieces]), len(languages))
     return LanguageModel(name, languages, weights)

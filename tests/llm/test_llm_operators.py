@@ -224,6 +224,18 @@ def test_quality_and_language_on_held_out_documents(spark, data_root):
     assert told.where("lang_pred = lang").count() >= 0.97 * told.count()
 
 
+def test_a_rare_language_is_learned(spark):
+    """Made-up languages: two common ones, and one that a single text is written in."""
+    rare = "wyxu vyzzu xywu zuvy wuzxy"
+    rows = [(i, prose(i, 20) if i % 2 else prose(i, 20).translate(str.maketrans("abkmi", "odghe")), "ab"[i % 2]) for i in range(2000)]
+    documents = spark.createDataFrame([*rows, (2000, rare, "c")], "doc_id long, text string, lang string")
+    model = language.fit_language(documents, max_rows=60)
+    assert model.languages == ["a", "b", "c"]
+    asked = documents.where("doc_id >= 1990").drop("lang")
+    told = {r.doc_id: r.lang_pred for r in language.predict_language(asked, model).collect()}
+    assert told == {i: "ab"[i % 2] for i in range(1990, 2000)} | {2000: "c"}
+
+
 def test_models_without_training_rows(documents):
     labels = documents.select("doc_id", F.lit(None).cast("int").alias("quality"))
     scored = quality.score_quality(documents, quality.fit_quality(documents, labels)).collect()
