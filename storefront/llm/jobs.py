@@ -11,18 +11,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storefront.llm import bpe, decontamination, language, near_duplicates, quality, repeats, sharding, topk, warc
+from storefront.llm import bpe, decontamination, language, near_duplicates, quality, repeats, sharding, token_files, topk, warc
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def tokenizer_path(folder: str | None = None) -> str:
+def tokenizer_path(folder: str | None = None, name: str = TOKENIZER) -> str:
     """The tokenizer file in a folder, by default the one TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,3 +69,8 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates_by_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicates.group_near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token ids in ORC files, with each document's place in the whole sequence."""
+    return token_files.store_tokens(table(spark, tables_dir, "documents"), tokenizer_path(name=BYTE_TOKENIZER))
