@@ -22,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +34,8 @@ from storefront.session import new_stage_folder
 END_ID = 0
 FILE_BYTES = 64 << 20
 STRIPE_BYTES = 16 << 20
-KNOWN_PHRASES = 400_000
+RUN_BYTES = 4 << 20
+KNOWN_PHRASES = 500_000
 #: A text may be cut before one of these after a letter or digit.
 MARKS = ",.;:!?)"
 _ALPHANUMERIC = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
@@ -51,30 +53,34 @@ class PhraseEncoder:
         if any(c.isspace() for c in special):
             raise ValueError("a special token holds a blank, so texts cannot be cut at blanks")
         self.marks = np.array([c in MARKS and c not in special for c in map(chr, range(256))])
-        self._keep({})
+        self._keep(np.zeros(0, np.int64))
 
-    def _keep(self, phrases: dict[str, int]) -> None:
+    def _keep(self, numbers: np.ndarray) -> None:
         """Forget all phrases but these."""
-        at = np.fromiter(phrases.values(), np.int64, len(phrases))
-        if len(at):
-            self.ids, self.first, self.size = _gather(self.ids, self.first[at], self.size[at]), None, self.size[at]
+        if len(numbers):
+            self.known = self.known.take(pa.array(numbers))
+            self.ids, self.size = _gather(self.ids, self.first[numbers], self.size[numbers]), self.size[numbers]
         else:
+            self.known = pa.array([], pa.large_string())
             self.ids, self.size = np.zeros(0, np.int32), np.zeros(0, np.int64)
         self.first = np.cumsum(self.size) - self.size
-        self.known = {phrase: i for i, phrase in enumerate(phrases)}
 
-    def _learn(self, phrases: list[str]) -> np.ndarray:
+    def _learn(self, phrases: pa.Array) -> np.ndarray:
         """The number of each phrase, under which its ids are kept."""
-        fresh = [p for p in phrases if p not in self.known]
-        if fresh:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
-            self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh))))
-            self.size = np.r_[self.size, [len(ids) for ids in found]]
+        number = pc.index_in(phrases, self.known)
+        fresh = phrases.filter(number.is_null())
+        if len(fresh):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(fresh.to_pylist(), add_special_tokens=False)]
+            self.size = np.r_[self.size, np.fromiter(map(len, found), np.int64, len(found))]
             self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(found), np.int32)]
             self.first = np.cumsum(self.size) - self.size
+        number = number.fill_null(-1).to_numpy().astype(np.int64)
+        number[number < 0] = len(self.known) + np.arange(len(fresh))
+        self.known = pa.concat_arrays([self.known, fresh])
         if len(self.known) > KNOWN_PHRASES + len(phrases):
-            self._keep({p: self.known[p] for p in phrases})
-        return np.array([self.known[p] for p in phrases], np.int64)
+            self._keep(number)
+            return np.arange(len(phrases))
+        return number
 
     def phrase_starts(self, texts: Texts) -> np.ndarray:
         """First byte of every phrase: a text's start, an ASCII blank after a character that is
@@ -100,7 +106,7 @@ class PhraseEncoder:
         cuts = pa.py_buffer(np.r_[start, len(texts.data)].astype(np.int64))
         phrases = pa.Array.from_buffers(pa.large_string(), len(start), [None, cuts, pa.py_buffer(texts.data)])
         coded = phrases.dictionary_encode()
-        phrase = self._learn(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        phrase = self._learn(coded.dictionary)[coded.indices.to_numpy()]
         size = self.size[phrase]
         row = np.searchsorted(texts.bounds, start, "right") - 1
         bounds = np.r_[0, np.cumsum(np.bincount(row, size, texts.rows).astype(np.int64))]
@@ -152,7 +158,7 @@ def write_token_files(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, place = _encoder(definition.value), 0
         for batch in batches:
-            for texts in runs_of_texts(batch["text"]):
+            for texts in runs_of_texts(batch["text"], RUN_BYTES):
                 bounds, ids = encoder.encode(texts, end_id)
                 columns = [
                     batch["doc_id"].slice(texts.first, texts.rows),
@@ -176,7 +182,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     sizes = stored.groupBy("file").agg(F.sum("n_tokens").alias("size"))
     first = sizes.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first"))
-    return stored.join(first, "file").select("doc_id", (F.col("first") + F.col("place")).alias("start"), "n_tokens", "ids")
+    by_file = F.broadcast(first)  # one small row for each file
+    return stored.join(by_file, "file").select("doc_id", (F.col("first") + F.col("place")).alias("start"), "n_tokens", "ids")
 
 
 def with_checksums(tokens: DataFrame, ids: str = "ids", to: str = "ids_crc32") -> DataFrame:
