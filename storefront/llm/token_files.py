@@ -36,6 +36,7 @@ FILE_BYTES = 64 << 20
 STRIPE_BYTES = 16 << 20
 RUN_BYTES = 4 << 20
 KNOWN_PHRASES = 500_000
+ENCODED_TOGETHER = 20_000
 #: A text may be cut before one of these after a letter or digit.
 MARKS = ",.;:!?)"
 _ALPHANUMERIC = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
@@ -49,10 +50,15 @@ class PhraseEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        special = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        added = {i: token.content for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        special = "".join(added.values())
         if any(c.isspace() for c in special):
             raise ValueError("a special token holds a blank, so texts cannot be cut at blanks")
         self.marks = np.array([c in MARKS and c not in special for c in map(chr, range(256))])
+        #: Bytes that each token stands for; a vocabulary of bytes has one letter for each.
+        self.width = np.zeros(self.tokenizer.get_vocab_size() + len(added), np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.width[i] = len(added[i].encode()) if i in added else len(token)
         self._keep(np.zeros(0, np.int64))
 
     def _keep(self, numbers: np.ndarray) -> None:
@@ -68,20 +74,36 @@ class PhraseEncoder:
     def _learn(self, phrases: pa.Array) -> np.ndarray:
         """The number of each phrase, under which its ids are kept."""
         number = pc.index_in(phrases, self.known)
-        fresh = phrases.filter(number.is_null())
-        if len(fresh):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(fresh.to_pylist(), add_special_tokens=False)]
-            self.size = np.r_[self.size, np.fromiter(map(len, found), np.int64, len(found))]
-            self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(found), np.int32)]
-            self.first = np.cumsum(self.size) - self.size
+        unknown = np.flatnonzero(number.is_null())
         number = number.fill_null(-1).to_numpy().astype(np.int64)
-        number[number < 0] = len(self.known) + np.arange(len(fresh))
-        self.known = pa.concat_arrays([self.known, fresh])
+        fresh = phrases.take(pa.array(unknown))
+        plain = pc.match_substring_regex(fresh, r"^[ \n\t](?s:.*)[\p{L}\p{N}]$").to_numpy(zero_copy_only=False)
+        for part, encode in ((plain, self._encode_joined), (~plain, self._encode_each)):
+            number[unknown[part]] = len(self.known) + np.arange(part.sum())
+            for start in range(0, part.sum(), ENCODED_TOGETHER):
+                some = fresh.filter(pa.array(part)).slice(start, ENCODED_TOGETHER)
+                sizes, ids = encode(some)
+                self.known = pa.concat_arrays([self.known, some])
+                self.size, self.ids = np.r_[self.size, sizes], np.r_[self.ids, ids]
+        self.first = np.cumsum(self.size) - self.size
         if len(self.known) > KNOWN_PHRASES + len(phrases):
             self._keep(number)
             return np.arange(len(phrases))
         return number
 
+    def _encode_each(self, phrases: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(number of ids of each phrase, all ids)."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(phrases.to_pylist(), add_special_tokens=False)]
+        return np.array([len(ids) for ids in found]), np.fromiter(chain.from_iterable(found), np.int32)
+
+    def _encode_joined(self, phrases: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for phrases from a blank to a letter or digit, which stay apart in one text."""
+        joined = "".join(phrases.to_pylist())
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.int32)
+        ends = np.cumsum(pc.binary_length(phrases).to_numpy())
+        last = np.searchsorted(np.cumsum(self.width[ids]), ends) + 1
+        return np.diff(last, prepend=0), ids
+
     def phrase_starts(self, texts: Texts) -> np.ndarray:
         """First byte of every phrase: a text's start, an ASCII blank after a character that is
         none, or a punctuation mark after an ASCII letter or digit.
