@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storefront.session import materialize
+
 
 def range_bounds(df: DataFrame, key: str, buckets: int) -> list[int]:
     """Approximate quantile cut points of an integer key, deduplicated and sorted."""
@@ -131,6 +133,21 @@ def assign_dense_ids(
     )
 
 
+def number_in_order(rows: DataFrame, order_by: Sequence[Column], to: str) -> DataFrame:
+    """Add to = 1, 2, ... in the given order, which may be of any type and have many ties.
+
+    The rows are sorted over all tasks and written; a row's number is its place in its part
+    plus the rows of the parts before.
+    """
+    placed = materialize(rows.orderBy(*order_by).withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    placed = placed.withColumn("_part", F.shiftright("_row", 33))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    number = F.col("_offset") + F.col("_row") - F.shiftleft("_part", 33) + 1
+    return placed.join(F.broadcast(offsets), "_part").select(*rows.columns, number.alias(to))
+
+
 def max_key(df: DataFrame, key: str) -> Column:
     """Largest stored key, 0 for an empty table, as a scalar subquery column."""
     return df.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).scalar()

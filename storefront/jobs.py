@@ -11,10 +11,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storefront.operators import accounts, baskets, carts, catalog, ledger, quality, search
-from storefront.plans import checkout, registration
+from storefront.operators import accounts, baskets, carts, catalog, ledger, quality, recommendations, search
+from storefront.plans import api_calls, checkout, registration
 from storefront.sinks.accounts import AccountStore
 from storefront.sinks.ledger import LedgerStore
+from storefront.session import materialize, new_stage_folder
+from storefront.sources import api_calls as call_bodies
 from storefront.sources import requests as request_checks
 from storefront.sources.tables import ShopTables, typed_load as load_typed
 from storefront.streaming import audit, runner
@@ -27,6 +29,7 @@ DEFAULT_QUERY = "dri"
 DEFAULT_EMAIL = "ulcro1@post.example"
 DEFAULT_TRACK_ID = 1
 DEFAULT_CUSTOMER_ID = 1
+DEFAULT_CUTOFF = "2025-07-01 00:00:00"
 DEFAULT_TRACK_IDS: tuple[int | None, ...] = (1, 2, 2, 3, None, -5)
 
 
@@ -101,6 +104,11 @@ def search_terms_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.search_terms_top(ShopTables(spark, tables_dir).shop_event)
 
 
+def search_click_through(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return search.search_click_through(_catalog_inner(t), t.shop_event)
+
+
 # ---- baskets -------------------------------------------------------------
 
 
@@ -227,6 +235,11 @@ def login_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.login_resolve(t.auth_log, t.account)
 
 
+def login_lockouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return accounts.login_lockouts(t.auth_log, t.account)
+
+
 def access_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
     return accounts.access_audit(t.auth_log, t.account)
@@ -267,6 +280,11 @@ def cart_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return carts.cart_size(ShopTables(spark, tables_dir).shop_event)
 
 
+def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return carts.abandoned_carts(t.shop_event, t.track)
+
+
 def cart_checkout_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return carts.cart_checkout_baskets(ShopTables(spark, tables_dir).shop_event)
 
@@ -308,6 +326,11 @@ def customer_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.customer_spend(t.shopper, t.invoice)
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return ledger.customer_retention(t.shopper, t.invoice)
+
+
 def track_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
     return ledger.track_sales(t.invoice_line, t.track, t.album, t.artist, t.genre)
@@ -332,6 +355,50 @@ def invoice_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.invoice_total_quantiles(ShopTables(spark, tables_dir).invoice)
 
 
+# ---- recommendations ----------------------------------------------------
+
+
+def tracks_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return recommendations.tracks_bought_together(t.invoice, t.invoice_line, t.track)
+
+
+def customer_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return recommendations.customer_recommendations(t.shopper, t.invoice, t.invoice_line, t.track)
+
+
+def recommendation_backtest(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return recommendations.recommendation_backtest(t.shopper, t.invoice, t.invoice_line, t.track, cutoff)
+
+
+# ---- posted calls --------------------------------------------------------
+
+
+def api_calls_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Types every posted call, and stores valid calls and quarantined ones as tables."""
+    typed = materialize(call_bodies.type_calls(ShopTables(spark, tables_dir).api_call), "typed-calls")
+    call_bodies.write_typed_calls(typed, new_stage_folder(spark, "typed-call-tables"))
+    return typed.select("call_id", "route", "valid", "bad_fields", *call_bodies.TYPED)
+
+
+def api_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return api_calls.api_replies(t.api_call, t.shopper, t.track, t.account)
+
+
+def double_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return api_calls.double_billing(t.api_call, t.shopper, t.track)
+
+
+def purchases_billed_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    store = LedgerStore(spark, new_stage_folder(spark, "billed-once"), t.invoice, t.invoice_line)
+    return api_calls.bill_once(t.api_call, t.shopper, t.track, store, batch_id=0)
+
+
 # ---- quality -------------------------------------------------------------
 
 

@@ -18,6 +18,8 @@ from storefront import schemas
 from storefront.functions.text import whole_second
 from storefront.functions.email import email_is_valid, email_normalized
 from storefront.functions.rows import distinct_by_key
+from storefront.functions.timelines import latest_before
+from storefront.session import materialize
 
 LOGIN_ROUTE = "/auth/login"
 ADMIN_ROUTE = "/auth/register/admin"
@@ -107,12 +109,8 @@ def auth_entries(auth_log: DataFrame) -> DataFrame:
     return distinct_by_key(auth_log, "log_id")
 
 
-def login_resolve(auth_log: DataFrame, account: DataFrame) -> DataFrame:
-    """Decide each login attempt: accepted with the token's claims, or one shared failure.
-
-    Unknown address and wrong password give the same 'bad_credentials'; an
-    attempt with no address, no verdict or an invalid address is 'malformed'.
-    """
+def decide_logins(auth_log: DataFrame, account: DataFrame) -> DataFrame:
+    """log_id, logged_at, email (normalised), outcome and _role of each login attempt."""
     logins = auth_entries(auth_log.where(F.col("route") == LOGIN_ROUTE))
     attempts = logins.select(
         "log_id",
@@ -134,17 +132,53 @@ def login_resolve(auth_log: DataFrame, account: DataFrame) -> DataFrame:
         .when(F.col("_found").isNull() | ~F.col("password_ok"), "bad_credentials")
         .otherwise("accepted")
     )
-    accepted = outcome == "accepted"
+    return matched.select("log_id", "logged_at", "email", "_role", outcome.alias("outcome"))
+
+
+def login_resolve(auth_log: DataFrame, account: DataFrame) -> DataFrame:
+    """Decide each login attempt: accepted with the token's claims, or one shared failure.
+
+    Unknown address and wrong password give the same 'bad_credentials'; an
+    attempt with no address, no verdict or an invalid address is 'malformed'.
+    """
+    accepted = F.col("outcome") == "accepted"
     expires = F.col("logged_at") + F.expr(f"INTERVAL {schemas.TOKEN_MINUTES} MINUTES")
-    return matched.select(
+    return decide_logins(auth_log, account).select(
         "log_id",
-        outcome.alias("outcome"),
+        "outcome",
         F.when(accepted, F.col("email")).alias("subject"),
         F.when(accepted, F.col("_role")).alias("role"),
         F.when(accepted, expires).alias("expires_at"),
     )
 
 
+def login_lockouts(auth_log: DataFrame, account: DataFrame, failures: int = 3) -> DataFrame:
+    """Streaks of at least `failures` failed logins of one address, which only a success ends.
+
+    Every failure is marked with the last success before it, so a streak is a plain group
+    that is counted before it is shuffled, also for an address under attack.
+    """
+    decided = decide_logins(auth_log, account).where(F.col("outcome") != "malformed").drop("_role")
+    attempts = materialize(decided, "login-attempts")
+    order = ["logged_at", "log_id"]
+    success = F.when(F.col("outcome") == "accepted", F.struct(*order))
+    marked = latest_before(attempts, ["email"], order, success, "after").where(F.col("outcome") == "bad_credentials")
+    streaks = (
+        marked.groupBy("email", "after")
+        .agg(
+            F.min_by("log_id", F.struct(*order)).alias("first_log_id"),
+            F.count(F.lit(1)).alias("failures"),
+            F.min("logged_at").alias("first_at"),
+            F.max("logged_at").alias("last_at"),
+        )
+        .where(F.col("failures") >= failures)
+    )
+    known = account.select("email").distinct().withColumn("_known", F.lit(True))
+    return streaks.join(known, "email", "left").select(
+        "email", "first_log_id", "failures", "first_at", "last_at", F.coalesce("_known", F.lit(False)).alias("known")
+    )
+
+
 def classify_access(entries: DataFrame, account: DataFrame) -> DataFrame:
     """Outcome of each token use, first applying wins:
     expired, no_subject, unknown_user, forbidden, allowed.
@@ -259,6 +293,21 @@ FROM o
 """
 )
 
+LOGIN_LOCKOUTS_SQL = (
+    "WITH d AS ("
+    + LOGIN_RESOLVE_SQL
+    + "), l AS (SELECT DISTINCT log_id, logged_at, "
+    + EMAIL_NORMALIZED_SQL
+    + """ AS email FROM auth_log),
+o AS (SELECT log_id, logged_at, email, outcome,
+        count(*) FILTER (WHERE outcome = 'accepted') OVER (PARTITION BY email ORDER BY logged_at, log_id) AS streak
+      FROM d JOIN l USING (log_id) WHERE outcome <> 'malformed')
+SELECT email, arg_min(log_id, (logged_at, log_id)) AS first_log_id, count(*) AS failures,
+       min(logged_at) AS first_at, max(logged_at) AS last_at, email IN (SELECT email FROM account) AS known
+FROM o WHERE outcome = 'bad_credentials' GROUP BY email, streak HAVING count(*) >= 3
+"""
+)
+
 ACCESS_AUDIT_SQL = (
     """
 WITH u AS (SELECT * FROM (SELECT DISTINCT * FROM auth_log) WHERE route <> '/auth/login'),

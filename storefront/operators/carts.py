@@ -113,6 +113,26 @@ def cart_size(shop_event: DataFrame) -> DataFrame:
     )
 
 
+def abandoned_carts(shop_event: DataFrame, track: DataFrame) -> DataFrame:
+    """Carts that keep tracks but were never bought, with their value at today's prices."""
+    carted = materialize(with_carts(click_events(shop_event)), "carted-events")
+    carts = carted.groupBy("session_id", "cart_no").agg(
+        F.count_if(F.col("action") == CHECKOUT_OK).alias("bought"),
+        F.count_if(F.col("action") == CHECKOUT_FAILED).alias("failed_checkouts"),
+        F.max("ts").alias("last_at"),
+    )
+    kept = track_toggle_counts(carted).where(F.col("toggles") % 2 == 1)
+    priced = kept.join(track.select("track_id", "unit_price"), "track_id", "left")
+    contents = priced.groupBy("session_id", "cart_no").agg(
+        F.count(F.lit(1)).alias("tracks"),
+        F.coalesce(F.sum("unit_price"), F.lit(0)).cast("decimal(38,2)").alias("value"),
+        F.count_if(F.col("unit_price").isNull()).alias("unpriced"),
+    )
+    return contents.join(carts.where("bought = 0"), ["session_id", "cart_no"]).select(
+        "session_id", "cart_no", "tracks", "value", "unpriced", "failed_checkouts", "last_at"
+    )
+
+
 def cart_checkout_baskets(shop_event: DataFrame) -> DataFrame:
     """The basket each checkout click submitted, in order of each track's last toggle.
 
@@ -248,3 +268,18 @@ WITH t AS (SELECT DISTINCT event_id, track_id FROM shop_event WHERE action = 'to
 c AS (SELECT track_id, count(*) AS n FROM t GROUP BY track_id)
 SELECT track_id, CAST(n AS DOUBLE) AS est FROM c WHERE n >= 0.01 * (SELECT count(*) FROM t)
 """
+
+ABANDONED_CARTS_SQL = (
+    "WITH s AS ("
+    + CART_SEGMENTS_SQL
+    + "), k AS ("
+    + CART_CONTENTS_SQL
+    + """),
+e AS (SELECT DISTINCT * FROM shop_event),
+c AS (SELECT s.session_id, s.cart_no, count(*) FILTER (WHERE action = 'checkout_failed') AS failed_checkouts, max(ts) AS last_at
+      FROM s JOIN e USING (event_id) GROUP BY ALL HAVING count(*) FILTER (WHERE action = 'checkout_ok') = 0)
+SELECT session_id, cart_no, count(*) AS tracks, CAST(coalesce(sum(unit_price), 0) AS DECIMAL(38, 2)) AS value,
+       count(*) - count(unit_price) AS unpriced, failed_checkouts, last_at
+FROM k JOIN c USING (session_id, cart_no) LEFT JOIN track USING (track_id) GROUP BY ALL
+"""
+)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefront.operators.catalog import enrich_tracks
+from storefront.session import materialize
 
 MONEY_SUM = "decimal(38,2)"
 
@@ -225,6 +226,37 @@ def invoice_total_quantiles(
     ).select(F.col("p.q").cast("double").alias("q"), F.col("p.value").cast("decimal(10,2)").alias("value"))
 
 
+def customer_retention(shopper: DataFrame, invoice: DataFrame) -> DataFrame:
+    """Per cohort (month of the first purchase) and month since: customers who bought, and for how much.
+
+    Every cohort has a row for each month up to the latest purchase of all customers.
+    """
+    dated = invoice.where(F.col("invoice_date").isNotNull()).join(shopper.select("customer_id"), "customer_id", "left_semi")
+    month = F.trunc(F.col("invoice_date"), "month")
+    monthly = dated.groupBy("customer_id", month.alias("month")).agg(F.sum("total").alias("spent"))
+    # At most one row for each month remains of a customer.
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    month_no = F.months_between("month", "cohort").cast("int")
+    active = materialize(
+        monthly.withColumn("cohort", cohort)
+        .groupBy("cohort", month_no.alias("month_no"))
+        .agg(F.count(F.lit(1)).alias("active"), F.sum("spent").alias("revenue"), F.max("month").alias("month")),
+        "active-customers",
+    )
+    latest = active.agg(F.max("month")).scalar()
+    sizes = active.where("month_no = 0").select("cohort", F.col("active").alias("customers"))
+    last = F.months_between(latest, F.col("cohort")).cast("int")
+    every = sizes.select("*", F.explode(F.sequence(F.lit(0), last)).alias("month_no"))
+    return every.join(active.drop("month"), ["cohort", "month_no"], "left").select(
+        "cohort",
+        "month_no",
+        "customers",
+        F.coalesce("active", F.lit(0)).cast("bigint").alias("active"),
+        (F.coalesce("active", F.lit(0)) / F.col("customers")).alias("share"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+    )
+
+
 # Expected-result SQL (DuckDB) over views named like the tables.
 INVOICE_DETAIL_SQL = """
 SELECT l.invoice_line_id, l.invoice_id, l.track_id, l.unit_price, l.quantity,
@@ -321,3 +353,16 @@ FROM invoice_line l LEFT JOIN invoice i ON i.invoice_id = l.invoice_id
 WHERE l.track_id IS NOT NULL
 GROUP BY l.track_id
 """
+
+CUSTOMER_RETENTION_SQL = """
+WITH i AS (SELECT customer_id, date_trunc('month', invoice_date)::DATE AS month, total FROM invoice
+           WHERE invoice_date IS NOT NULL AND customer_id IN (SELECT customer_id FROM shopper)),
+f AS (SELECT customer_id, min(month) AS cohort FROM i GROUP BY customer_id),
+c AS (SELECT cohort, count(*) AS customers FROM f GROUP BY cohort),
+m AS (SELECT cohort, customers, CAST(unnest(range(0, date_diff('month', cohort, (SELECT max(month) FROM i)) + 1)) AS INTEGER) AS month_no FROM c),
+a AS (SELECT cohort, date_diff('month', cohort, month) AS month_no, count(DISTINCT customer_id) AS active, sum(total) AS revenue
+      FROM i JOIN f USING (customer_id) GROUP BY ALL)
+SELECT cohort, month_no, customers, coalesce(active, 0) AS active, coalesce(active, 0) / customers AS share,
+       CAST(coalesce(revenue, 0) AS DECIMAL(38, 2)) AS revenue
+FROM m LEFT JOIN a USING (cohort, month_no)
+"""

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefront.functions.rows import distinct_by_key
+from storefront.functions.timelines import latest_before
 from storefront.functions.text import (
     is_blank,
     matches_ignoring_case,
@@ -211,13 +212,45 @@ def search_zero_results(catalog: DataFrame, shop_event: DataFrame) -> DataFrame:
     )
 
 
+def _term(query: Column) -> Column:
+    """A query as a search term: trimmed and lower-cased."""
+    return F.lower(strip_unicode_space(query))
+
+
+def search_terms(shop_event: DataFrame) -> DataFrame:
+    """(event_id, term, query) of each search, without those whose term is empty."""
+    searches = distinct_by_key(typed_searches(shop_event), "event_id")
+    return searches.select("event_id", _term(F.col("query")).alias("term"), "query").where(F.length("term") > 0)
+
+
+def search_click_through(catalog: DataFrame, shop_event: DataFrame) -> DataFrame:
+    """Per search term: its searches, those followed by a click on a track they found, and the rate.
+
+    A click belongs to the latest search of its session before it, whatever lies between.
+    Only clicked tracks are compared with the query, not the whole catalog.
+    """
+    events = distinct_by_key(shop_event.where(F.col("action").isin("search", "toggle")), "event_id")
+    searched = F.when(F.col("action") == "search", F.struct("event_id", "query"))
+    followed = latest_before(events, ["session_id"], ["ts", "event_id"], searched, "search")
+    clicks = (
+        followed.where((F.col("action") == "toggle") & F.col("track_id").isNotNull() & F.col("search.query").isNotNull())
+        .select(F.col("search.event_id").alias("event_id"), F.col("search.query").alias("query"), "track_id")
+        .distinct()
+    )
+    found = _matches_any(substring_pattern(F.col("query")))
+    hits = clicks.join(catalog, "track_id").where(found).select("event_id").distinct()
+    return (
+        search_terms(shop_event)
+        .join(hits.withColumn("_hit", F.lit(1)), "event_id", "left")
+        .groupBy("term")
+        .agg(F.count(F.lit(1)).alias("searches"), F.count("_hit").alias("hits"))
+        .withColumn("rate", F.col("hits") / F.col("searches"))
+    )
+
+
 def search_terms_top(shop_event: DataFrame, top: int = 20) -> DataFrame:
     """The top most frequent search terms: trimmed, lower-cased, empty ones dropped."""
-    terms = (
-        distinct_by_key(typed_searches(shop_event), "event_id")
-        .select(F.lower(strip_unicode_space(F.col("query"))).alias("term"))
-        .where(F.length("term") > 0)
-    )
+    terms = search_terms(shop_event).select("term")
     counted = terms.groupBy("term").agg(F.count(F.lit(1)).alias("searches"))
     best = counted.orderBy(F.desc("searches"), F.asc("term")).limit(top)
     order = Window.orderBy(F.desc("searches"), F.asc("term"))
@@ -282,6 +315,26 @@ GROUP BY query
 """
 )
 
+SEARCH_CLICK_THROUGH_SQL = (
+    r"""
+WITH e AS (SELECT DISTINCT * FROM shop_event),
+f AS (SELECT query, track_id FROM ("""
+    + SEARCH_BATCH_SQL
+    + r""")),
+s AS (SELECT event_id, session_id, ts, query,
+             lead(ts) OVER w AS next_ts, lead(event_id) OVER w AS next_id
+      FROM e WHERE action = 'search' WINDOW w AS (PARTITION BY session_id ORDER BY ts, event_id)),
+h AS (SELECT DISTINCT s.event_id FROM s JOIN e c ON c.session_id = s.session_id AND c.action = 'toggle'
+        AND (c.ts, c.event_id) > (s.ts, s.event_id)
+        AND (s.next_ts IS NULL OR (c.ts, c.event_id) < (s.next_ts, s.next_id))
+      JOIN f ON f.query = s.query AND f.track_id = c.track_id),
+t AS (SELECT event_id, lower(regexp_replace(query, '^[\s\x{85}\pZ]+|[\s\x{85}\pZ]+$', '', 'g')) AS term
+      FROM s WHERE query IS NOT NULL)
+SELECT term, count(*) AS searches, count(h.event_id) AS hits, count(h.event_id) / count(*) AS rate
+FROM t LEFT JOIN h USING (event_id) WHERE length(term) > 0 GROUP BY term
+"""
+)
+
 SEARCH_TERMS_TOP_SQL = r"""
 WITH e AS (SELECT DISTINCT * FROM shop_event),
 t AS (

@@ -81,6 +81,13 @@ SHOP_EVENT = _struct(
     ("track_id", KEY),
     ("query", TEXT),
 )
+API_CALL = _struct(
+    ("call_id", KEY),
+    ("route", TEXT),
+    ("subject", TEXT),
+    ("body", TEXT),
+    ("received_at", TIME),
+)
 
 # The eight stored tables of the shop database, in dependency order.
 STORED_TABLES: dict[str, T.StructType] = {
@@ -100,6 +107,7 @@ LOG_TABLES: dict[str, T.StructType] = {
     "signup": SIGNUP,
     "auth_log": AUTH_LOG,
     "shop_event": SHOP_EVENT,
+    "api_call": API_CALL,
 }
 
 ALL_TABLES: dict[str, T.StructType] = {**STORED_TABLES, **LOG_TABLES}

@@ -122,6 +122,10 @@ class ShopTables:
     def shop_event(self) -> DataFrame:
         return self.table("shop_event")
 
+    @cached_property
+    def api_call(self) -> DataFrame:
+        return self.table("api_call")
+
     def stored(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in schemas.STORED_TABLES}
 

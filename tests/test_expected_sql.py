@@ -4,7 +4,7 @@ with nulls, repeated rows and repeated keys."""
 import pytest
 
 from storefront import jobs
-from storefront.operators import accounts, baskets, carts, catalog, ledger, quality, search
+from storefront.operators import accounts, baskets, carts, catalog, ledger, quality, recommendations, search
 from storefront.plans import checkout, registration
 from storefront.sources import requests as request_checks
 from storefront.sources import tables
@@ -81,6 +81,17 @@ CASES = [
     ("sales_by_genre_month", jobs.sales_by_genre_month, ledger.SALES_BY_GENRE_MONTH_SQL),
     ("top_tracks", jobs.top_tracks, ledger.TOP_TRACKS_SQL),
     ("distinct_buyers_approx", jobs.distinct_buyers_approx, ledger.DISTINCT_BUYERS_EXACT_SQL),
+    ("customer_retention", jobs.customer_retention, ledger.CUSTOMER_RETENTION_SQL),
+    ("abandoned_carts", jobs.abandoned_carts, carts.ABANDONED_CARTS_SQL),
+    ("search_click_through", jobs.search_click_through, search.SEARCH_CLICK_THROUGH_SQL),
+    ("login_lockouts", jobs.login_lockouts, accounts.LOGIN_LOCKOUTS_SQL),
+    ("tracks_bought_together", jobs.tracks_bought_together, recommendations.TRACKS_BOUGHT_TOGETHER_SQL),
+    ("customer_recommendations", jobs.customer_recommendations, recommendations.CUSTOMER_RECOMMENDATIONS_SQL),
+    (
+        "recommendation_backtest",
+        jobs.recommendation_backtest,
+        recommendations.RECOMMENDATION_BACKTEST_SQL.format(cutoff=jobs.DEFAULT_CUTOFF),
+    ),
     ("column_violations", jobs.column_violations, quality.COLUMN_VIOLATIONS_SQL),
     ("orphan_keys", jobs.orphan_keys, quality.ORPHAN_KEYS_SQL),
     ("duplicate_keys", jobs.duplicate_keys, quality.DUPLICATE_KEYS_SQL),
