@@ -24,6 +24,8 @@ SIMILARITY = 0.8
 DISTANCE = 1 - SIMILARITY + 1e-12
 BANDS = 20
 ROWS = 6
+#: Turns against changing heads go on while they link more than this share of their pairs.
+FAIR_SHARE = 0.02
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 #: Chance of at most 0, 1, 2, ... darts in a region of unit area (Poisson, mean 1), by 2 ** 32.
 _DARTS = np.cumsum(np.exp(-1) / np.cumprod(np.r_[1.0, np.arange(1, 12)])) * 2**32
@@ -189,24 +191,53 @@ def _pairs_between_groups(keys: DataFrame) -> DataFrame:
     return pairs.select(F.least("other_id", "id").alias("a"), F.greatest("other_id", "id").alias("b"))
 
 
+def _placed(bands: DataFrame, groups: DataFrame) -> DataFrame:
+    """(band, id, part) of every band member; a text without a group is a part of its own."""
+    parts = groups.select(F.col("node").alias("id"), F.col("root").alias("part"))
+    return bands.select("band", "id").join(parts, "id", "left").withColumn("part", F.coalesce("part", "id"))
+
+
+def _pairs_with_heads(placed: DataFrame, turn: int) -> DataFrame:
+    """Each text outside its band's largest part, with one text of that part.
+
+    That text differs from band to band and from turn to turn, so a text meets many others
+    of a large group, yet makes no more pairs than it has bands.
+    """
+    draw = F.struct(F.xxhash64("id", "band", F.lit(turn)), "id")
+    sizes = placed.groupBy("band", "part").agg(F.count(F.lit(1)).alias("n"), F.max(draw).alias("head"))
+    main = sizes.groupBy("band").agg(F.max(F.struct("n", "part", "head.id")).alias("main"), F.count(F.lit(1)).alias("parts"))
+    pairs = placed.join(main.where("parts > 1"), "band").where("part <> main.part")
+    return pairs.select(F.least("id", "main.id").alias("a"), F.greatest("id", "main.id").alias("b")).distinct()
+
+
 def similar_groups(elements: DataFrame, bands: DataFrame) -> DataFrame:
     """(node, root) for every text linked to a similar one.
 
     First, every text is compared with one head of each of its bands: the text that shares
-    its bands with the most others (central), as the original of many copies does. That
-    settles most of a large group of near copies without pairs among them. If a band still
-    holds different groups, its texts are compared across groups where they share a rare
+    its bands with the most others (central), as the original of many copies does. Then
+    texts outside a band's largest part are compared with changing texts of that part, as
+    long as a turn still links a fair share of them. That settles large groups of near
+    copies with fewer pairs in a turn than texts have bands. If a band still holds
+    different groups, its texts are compared across groups where they share a rare
     element, which loses no similar pair.
     """
     heads = bands.groupBy("band").agg(F.max(F.struct("central", "id")).alias("head")).select("band", F.col("head.id").alias("a"))
-    members = materialize(bands.join(heads, "band").select("band", "a", F.col("id").alias("b")), "band-members")
+    members = bands.join(heads, "band").select("a", F.col("id").alias("b"))
     groups = _joined_groups(None, compare_pairs(members.where("a <> b"), elements))
-    parts = groups.select(F.col("node").alias("id"), F.col("root").alias("part"))
-    placed = members.withColumnRenamed("b", "id").join(parts, "id", "left").withColumn("part", F.coalesce("part", "id"))
     # A band of two texts is settled by its head.
-    open_bands = placed.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("least"), F.max("part").alias("most"))
-    open_bands = open_bands.where("n > 2 and least < most").select("band")
-    left = materialize(placed.join(open_bands, "band", "left_semi").select("id", "part").distinct(), "unsettled")
+    open_bands = bands.join(bands.groupBy("band").count().where("count > 2").select("band"), "band", "left_semi")
+    turn, linked, asked = 0, 1, 1
+    while linked > FAIR_SHARE * asked:
+        placed = materialize(_placed(open_bands, groups), "band-members")
+        compared = compare_pairs(_pairs_with_heads(placed, turn), elements)
+        near = F.col("distance") <= DISTANCE
+        asked, linked = compared.agg(F.count(F.lit(1)), F.count_if(near)).first()
+        if linked:
+            groups = _joined_groups(groups, compared)
+        turn += 1
+    mixed_bands = placed.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
+    left = materialize(placed.join(mixed_bands.select("band"), "band", "left_semi").select("id").distinct(), "unsettled")
+    left = materialize(_placed(left.withColumn("band", F.lit(0)), groups).drop("band"), "unsettled-parts")
     rare = rare_elements(elements.join(left, "id", "left_semi"))
     return _joined_groups(groups, compare_pairs(_pairs_between_groups(materialize(rare.join(left, "id"), "rare")), elements))
 
