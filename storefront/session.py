@@ -43,10 +43,34 @@ def hadoop_path(spark: SparkSession, path: str):
 def new_stage_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for a stage, removed when this process ends."""
     path = new_run_folder(spark, f"stage/{label}")
-    atexit.register(_remove, *hadoop_path(spark, path))
+    _stages.append(hadoop_path(spark, path))
     return path
 
 
+_stages: list[tuple] = []
+
+
+@contextlib.contextmanager
+def stages_removed_after(spark: SparkSession):
+    """Remove the stages written inside the block when it ends.
+
+    What the block computes from them must be written by then, to a folder made before it.
+    """
+    first = len(_stages)
+    try:
+        yield
+    finally:
+        for stage in _stages[first:]:
+            _remove(*stage)
+        del _stages[first:]
+
+
+@atexit.register
+def _remove_stages() -> None:
+    for stage in _stages:
+        _remove(*stage)
+
+
 def _remove(files, path) -> None:
     with contextlib.suppress(Py4JError, OSError):  # the session may have ended before the process
         files.delete(path, True)
