@@ -47,9 +47,25 @@ def linear_messages(conversations: DataFrame) -> DataFrame:
     )
 
 
+def _cycle_starts(reach: list[DataFrame]) -> DataFrame:
+    """The smallest message of every cycle of replies, given links that reach 1, 2, 4, ... up.
+
+    The farthest links are longer than any path without a cycle, so they end in cycles and
+    cover them. Each message of a cycle then learns the smallest one above it, step by step.
+    """
+    least = reach[-1].select(F.col("above").alias("message_id"), F.col("above").alias("least")).distinct()
+    for links in reach:
+        higher = least.select(F.col("message_id").alias("above"), F.col("least").alias("higher"))
+        seen = least.join(links, "message_id").join(higher, "above")
+        least = materialize(seen.select("message_id", F.least("least", "higher").alias("least")), "cycles")
+    return least.where("message_id = least").select("message_id")
+
+
 def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     """(leaf_id, message_id, up): every message on the path above each leaf.
 
+    Where replies lead round in a cycle, its smallest message counts as a root.
+
     Self-joins double the reach of the links each time (parent, grandparent, four
     up, ...), so a chain of n messages takes log2(n) joins, not n. The paths are then
     filled in from the farthest reach down. Every step is written once.
@@ -58,7 +74,12 @@ def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     known = nodes.select(F.col("message_id").alias("parent_id"))
     links = nodes.join(known, "parent_id", "left_semi")
     reach = [materialize(links.select("message_id", F.col("parent_id").alias("above")), "reach")]
+    longest = messages.count()
     while not reach[-1].isEmpty():
+        if 1 << (len(reach) - 1) > longest:
+            starts = materialize(_cycle_starts(reach), "cycle-starts").withColumn("_start", F.lit(True))
+            parent = F.when(F.col("_start").isNull(), F.col("parent_id")).alias("parent_id")
+            return root_to_leaf_paths(nodes.join(starts, "message_id", "left").select("message_id", parent))
         longer = reach[-1].alias("a").join(reach[-1].alias("b"), F.col("a.above") == F.col("b.message_id"))
         reach.append(materialize(longer.select("a.message_id", "b.above"), "reach"))
     answered = nodes.select(F.col("parent_id").alias("message_id"))
@@ -80,8 +101,8 @@ def format_branches(messages: DataFrame, branches: int = 1, trained_role: str =
     role, text, score. Paths rank by mean score (null: 0), ties by smaller leaf id.
     Returns tree_id, leaf_id, rank, formatted and loss_spans: the byte ranges (start
     from 0, length) of what `trained_role` said. Null roles and texts read as empty,
-    other columns are ignored, and an empty table gives no conversation. Replies that
-    form a cycle have no root or leaf and must not be passed in.
+    other columns are ignored, and an empty table gives no conversation. Where replies
+    form a cycle, its smallest message_id is taken as their root.
     """
     messages = materialize(messages, "messages")
     paths = root_to_leaf_paths(messages)

@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +27,7 @@ TRAINING_ROWS = 3_000
 TRAINING_WORDS = 24_000
 CACHED_WORDS = 250_000
 _DRAWS = (1 << 53) - 1
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 _CUT = re.compile(rb".{1,%d}" % MAX_WORD_BYTES, re.S)
 
 
@@ -192,6 +193,7 @@ class _Reader:
         self.words: dict[str, np.ndarray] = {}
         self.place: dict[str, int] = {}
         self.sums = np.zeros((0, len(self.model.languages)), np.float32)
+        self.lettered = np.zeros(0, bool)
 
     def read_words(self, words: list[str]) -> None:
         pieces = [word_pieces(w) for w in words]
@@ -218,6 +220,7 @@ class _Reader:
             np.add.at(sums, owner, np.stack([self.words[w] for part in words for w in part]))
         self.place |= {c: len(self.place) + i for i, c in enumerate(fresh)}
         self.sums = np.concatenate([self.sums, sums])
+        self.lettered = np.concatenate([self.lettered, [len(w) > 0 for w in words]]).astype(bool)
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         chunks = [(t or "").split() for t in texts]
@@ -226,11 +229,11 @@ class _Reader:
         names, scores = [], []
         for text, parts in zip(texts, chunks):
             places = np.fromiter(map(self.place.__getitem__, parts), np.int64, len(parts)) if self.model.weights else []
-            total = self.sums[places].sum(0, dtype=np.float64) if len(places) else np.zeros(1)
-            if not total.any():
+            if not len(places) or not self.lettered[places].any():
                 names.append(UNKNOWN)
                 scores.append(0.0)
                 continue
+            total = self.sums[places].sum(0, dtype=np.float64)
             share = np.exp((total - total.max()) / max(1, len(text)) ** 0.5)
             best = int(np.argmax(share))
             names.append(self.model.languages[best])

@@ -143,6 +143,8 @@ def train_network(x: np.ndarray, y: np.ndarray, rounds: int = 150, seed: int = 5
 
 def fit_temperature(logits: np.ndarray, y: np.ndarray) -> float:
     """The divisor of the log-odds with the least logistic loss."""
+    if not len(y):
+        return 1.0
     choices = np.geomspace(0.25, 8, 60)
     loss = [np.mean(np.logaddexp(0, np.where(y > 0, -1, 1) * logits / t)) for t in choices]
     return float(choices[int(np.argmin(loss))])
@@ -168,7 +170,7 @@ def fit_quality(
     keys, vectors = word_vectors([terms_of(t) for t in runs], VOCABULARY)
     x = np.concatenate([pooled(t, keys, vectors) for t in runs])
     y = sample["quality"].to_numpy()
-    checked = np.arange(len(x)) % 5 == 0
+    checked = np.arange(len(x)) % 5 == 4
     weights = train_network(x[~checked], y[~checked])
     return QualityModel(keys, vectors, weights, fit_temperature(forward(weights, x[checked]), y[checked]))
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from storefront.session import materialize, new_stage_folder
 
-VERSION = "WARC/1.1\r\n"
+MARK = "WARC/"
+VERSION = f"{MARK}1.1\r\n"
 END = "\r\n\r\n"
 RECORD_SCHEMA = "record_id string, type string, concurrent_to string, refers_to string, target_uri string, payload_digest string, headers map<string,string>, payload binary"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -107,7 +108,7 @@ def _fields(head: bytes) -> dict[str, str]:
 def _parsed(raw: bytearray) -> dict | None:
     """One record, or None while its block is not complete."""
     head, _, rest = bytes(raw).partition(b"\r\n\r\n")
-    fields = _fields(b"\r\n" + head)
+    fields = _fields(head)
     length = int(fields.get("content-length", "0"))
     if len(rest) < length:
         return None
@@ -128,9 +129,9 @@ def _parsed(raw: bytearray) -> dict | None:
 
 
 def _parse_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Records from an archive cut at its version lines.
+    """Records from an archive, of any version, cut where version lines begin.
 
-    A payload may hold a version line itself; its pieces are put together again
+    A payload may hold such a beginning itself; its pieces are put together again
     until the length that the record declares is reached.
     """
     schema = pa.schema(
@@ -146,7 +147,7 @@ def _parse_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     continue
                 raw = bytearray(data)
             else:
-                raw += VERSION.encode() + data
+                raw += MARK.encode() + data
             record = _parsed(raw)
             if record is None:
                 continue
@@ -165,7 +166,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     HTTP header fields stand in `headers` beside the record's own, under http- names.
     """
-    pieces = spark.read.option("lineSep", VERSION).text(path)
+    pieces = spark.read.option("lineSep", MARK).text(path)
     return pieces.select(F.col("value").cast("binary")).mapInArrow(_parse_pieces, RECORD_SCHEMA)
 
 
