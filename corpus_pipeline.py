@@ -1,6 +1,9 @@
 """Prepare a document corpus for training, one stage after another.
 
-Each stage reads what the stage before it kept, as a written table.
+Each stage reads what the stage before it kept, as a written table with the columns of
+documents: doc_id, text and any others, which are carried along. Null and empty texts are
+documents like others. Rows of equal doc_id go or stay together, except that the
+repeated-passage stage keeps every row. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -10,34 +13,40 @@ from pyspark.sql import functions as F
 
 from storefront.llm import bpe, decontamination, near_duplicates, quality, repeats
 from storefront.llm.jobs import table, tokenizer_path
-from storefront.session import materialize
+from storefront.session import new_stage_folder, stages_removed_after
 
 GOOD_QUALITY = 0.5
 
 
+def _without(docs: DataFrame, refused: DataFrame) -> DataFrame:
+    """The documents whose doc_id is not among the refused ones; rows without doc_id stay."""
+    return docs.join(refused.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier does not reject."""
+    """Documents that the quality classifier does not reject. Only ids and texts are scored."""
     model = quality.fit_quality(docs, table(spark, sf_dir, "labels"))
-    scored = quality.score_quality(docs, model, to="_score")
-    return scored.where(F.col("_score") >= GOOD_QUALITY).drop("_score")
+    scored = quality.score_quality(docs.select("doc_id", "text"), model)
+    return _without(docs, scored.where(F.col("score") < GOOD_QUALITY))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, the document of smallest doc_id."""
     groups = near_duplicates.group_near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> class_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, groups.where("doc_id <> class_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier one holds already."""
+    """Documents without the passages that an earlier one holds already; n_chars, if there, follows."""
     cut = repeats.cut_repeats(docs, letters=True)
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontamination.find_leaks(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, decontamination.find_leaks(docs, table(spark, sf_dir, "benchmark")))
 
 
 def add_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +65,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents table."""
+    """All stages over the documents table. What a stage wrote on its way goes when it is done."""
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        kept = new_stage_folder(spark, name.replace(" ", "-"))
+        with stages_removed_after(spark):
+            stage(spark, docs, sf_dir).write.parquet(kept)
+        docs = spark.read.parquet(kept)
     return STAGES[-1][1](spark, docs, sf_dir)
