@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storefront.functions.rows import union_all
 from storefront.llm.textbytes import Texts, mixed, runs_of_texts, weighted_elements, words_of
 from storefront.session import materialize
 
@@ -25,7 +26,7 @@ DISTANCE = 1 - SIMILARITY + 1e-12
 BANDS = 20
 ROWS = 6
 #: Turns against changing heads go on while they link more than this share of their pairs.
-FAIR_SHARE = 0.02
+FAIR_SHARE = 0.1
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 #: Chance of at most 0, 1, 2, ... darts in a region of unit area (Poisson, mean 1), by 2 ** 32.
 _DARTS = np.cumsum(np.exp(-1) / np.cumprod(np.r_[1.0, np.arange(1, 12)])) * 2**32
@@ -191,23 +192,22 @@ def _pairs_between_groups(keys: DataFrame) -> DataFrame:
     return pairs.select(F.least("other_id", "id").alias("a"), F.greatest("other_id", "id").alias("b"))
 
 
-def _placed(bands: DataFrame, groups: DataFrame) -> DataFrame:
-    """(band, id, part) of every band member; a text without a group is a part of its own."""
-    parts = groups.select(F.col("node").alias("id"), F.col("root").alias("part"))
-    return bands.select("band", "id").join(parts, "id", "left").withColumn("part", F.coalesce("part", "id"))
+def _members(texts: DataFrame) -> DataFrame:
+    """(id, part, band) of texts that carry the list of their bands."""
+    return texts.select("id", "part", F.explode("bands").alias("band"))
 
 
-def _pairs_with_heads(placed: DataFrame, turn: int) -> DataFrame:
-    """Each text outside its band's largest part, with one text of that part.
+def _asked(members: DataFrame, turn: int) -> DataFrame:
+    """(id, head, head_part): texts outside their band's largest part, each with one text of it.
 
     That text differs from band to band and from turn to turn, so a text meets many others
     of a large group, yet makes no more pairs than it has bands.
     """
     draw = F.struct(F.xxhash64("id", "band", F.lit(turn)), "id")
-    sizes = placed.groupBy("band", "part").agg(F.count(F.lit(1)).alias("n"), F.max(draw).alias("head"))
+    sizes = members.groupBy("band", "part").agg(F.count(F.lit(1)).alias("n"), F.max(draw).alias("head"))
     main = sizes.groupBy("band").agg(F.max(F.struct("n", "part", "head.id")).alias("main"), F.count(F.lit(1)).alias("parts"))
-    pairs = placed.join(main.where("parts > 1"), "band").where("part <> main.part")
-    return pairs.select(F.least("id", "main.id").alias("a"), F.greatest("id", "main.id").alias("b")).distinct()
+    asked = members.join(main.where("parts > 1"), "band").where("part <> main.part")
+    return asked.select("id", F.col("main.id").alias("head"), F.col("main.part").alias("head_part")).distinct()
 
 
 def similar_groups(elements: DataFrame, bands: DataFrame) -> DataFrame:
@@ -216,7 +216,7 @@ def similar_groups(elements: DataFrame, bands: DataFrame) -> DataFrame:
     First, every text is compared with one head of each of its bands: the text that shares
     its bands with the most others (central), as the original of many copies does. Then
     texts outside a band's largest part are compared with changing texts of that part, as
-    long as a turn still links a fair share of them. That settles large groups of near
+    long as a turn still links a fair share of its pairs. That settles large groups of near
     copies with fewer pairs in a turn than texts have bands. If a band still holds
     different groups, its texts are compared across groups where they share a rare
     element, which loses no similar pair.
@@ -224,22 +224,26 @@ def similar_groups(elements: DataFrame, bands: DataFrame) -> DataFrame:
     heads = bands.groupBy("band").agg(F.max(F.struct("central", "id")).alias("head")).select("band", F.col("head.id").alias("a"))
     members = bands.join(heads, "band").select("a", F.col("id").alias("b"))
     groups = _joined_groups(None, compare_pairs(members.where("a <> b"), elements))
+    parts = groups.select(F.col("node").alias("id"), F.col("root").alias("part"))
     # A band of two texts is settled by its head.
-    open_bands = bands.join(bands.groupBy("band").count().where("count > 2").select("band"), "band", "left_semi")
-    turn, linked, asked = 0, 1, 1
-    while linked > FAIR_SHARE * asked:
-        placed = materialize(_placed(open_bands, groups), "band-members")
-        compared = compare_pairs(_pairs_with_heads(placed, turn), elements)
-        near = F.col("distance") <= DISTANCE
-        asked, linked = compared.agg(F.count(F.lit(1)), F.count_if(near)).first()
-        if linked:
-            groups = _joined_groups(groups, compared)
-        turn += 1
-    mixed_bands = placed.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
-    left = materialize(placed.join(mixed_bands.select("band"), "band", "left_semi").select("id").distinct(), "unsettled")
-    left = materialize(_placed(left.withColumn("band", F.lit(0)), groups).drop("band"), "unsettled-parts")
+    texts = bands.where("count > 2").groupBy("id").agg(F.collect_list("band").alias("bands"))
+    texts = materialize(texts.join(parts, "id", "left").withColumn("part", F.coalesce("part", "id")), "banded-texts")
+    compared, turn, share = [], 0, 1.0
+    while share > FAIR_SHARE:
+        asked = materialize(_asked(_members(texts), turn), "asked")
+        compared.append(compare_pairs(asked.select(F.col("id").alias("a"), F.col("head").alias("b")), elements))
+        near = compared[-1].where(F.col("distance") <= DISTANCE).select(F.col("a").alias("id"), F.col("b").alias("head"))
+        found = asked.join(near, ["id", "head"]).groupBy("id").agg(F.min("head_part").alias("joined"))
+        texts = texts.join(found, "id", "left").select("id", "bands", F.coalesce("joined", "part").alias("part"))
+        texts = materialize(texts, "banded-texts")
+        share, turn = near.count() / max(1, compared[-1].count()), turn + 1
+    members = _members(texts)
+    mixed_bands = members.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
+    left = members.join(mixed_bands.select("band"), "band", "left_semi").groupBy("id").agg(F.min("part").alias("part"))
+    left = materialize(left, "unsettled")
     rare = rare_elements(elements.join(left, "id", "left_semi"))
-    return _joined_groups(groups, compare_pairs(_pairs_between_groups(materialize(rare.join(left, "id"), "rare")), elements))
+    compared.append(compare_pairs(_pairs_between_groups(materialize(rare.join(left, "id"), "rare")), elements))
+    return _joined_groups(groups, union_all(compared))
 
 
 def _joined_groups(groups: DataFrame | None, compared: DataFrame) -> DataFrame:
@@ -270,7 +274,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
         .distinct()
     )
     shared = materialize(bands.join(bands.groupBy("band").count().where("count > 1"), "band"), "bands")
-    bands = shared.join(shared.groupBy("id").agg(F.sum("count").alias("central")), "id").select("band", "id", "central")
+    bands = shared.join(shared.groupBy("id").agg(F.sum("count").alias("central")), "id").select("band", "id", "central", "count")
     texts = documents.withColumnRenamed("doc_id", "id").join(shared.select("id").distinct(), "id", "left_semi")
     elements = materialize(texts.mapInArrow(_elements, "id long, elements array<int>").dropDuplicates(["id"]), "elements")
     rooted = similar_groups(elements, bands).withColumnRenamed("node", "id")
