@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 
 from storefront.llm import bpe, decontamination, near_duplicates, quality, repeats
 from storefront.llm.jobs import table, tokenizer_path
-from storefront.session import new_stage_folder, stages_removed_after
+from storefront.session import materialize, new_stage_folder, stages_removed_after
 
 GOOD_QUALITY = 0.5
 
 
 def _without(docs: DataFrame, refused: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not among the refused ones; rows without doc_id stay."""
-    return docs.join(refused.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents whose doc_id is not among the refused ones; rows without doc_id stay.
+
+    The refused ids are written first, so Spark knows their size when it plans the join, and
+    need not shuffle the texts while the ids are few.
+    """
+    refused = materialize(refused.select("doc_id").distinct(), "refused")
+    return docs.join(refused, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
