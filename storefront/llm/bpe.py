@@ -334,6 +334,26 @@ def decode_tokens(encoded: DataFrame, tokenizer_file: str, ids: str = "token_ids
     return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField(to, T.StringType())]))
 
 
+def encode_and_decode(
+    documents: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids", decoded: str = "decoded"
+) -> DataFrame:
+    """Both of the above at once, so that a task needs one Python process instead of two."""
+    definition = _shared_definition(documents, tokenizer_file)
+    documents = documents.drop(ids, decoded)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(definition.value)
+        token = encoder.vocabulary.tokens.__getitem__
+        for batch in batches:
+            for part in _slices(batch, text):
+                packed = encoder.encode([t or "" for t in part[text].to_pylist()])
+                texts = [" ".join(map(token, np.frombuffer(b, "<u4").tolist())) for b in packed]
+                yield part.append_column(ids, pa.array(packed, pa.binary())).append_column(decoded, pa.array(texts, pa.string()))
+
+    added = [T.StructField(ids, T.BinaryType()), T.StructField(decoded, T.StringType())]
+    return documents.mapInArrow(run, T.StructType([*documents.schema.fields, *added]))
+
+
 def token_digests(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Encode and decode every document; list token counts and digests of both results."""
     encoded = encode_texts(documents.select("doc_id", "text"), tokenizer_file).drop("text")

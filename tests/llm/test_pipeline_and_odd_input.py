@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from storefront.llm import chat, language, quality, warc
+from storefront.llm import bpe, chat, language, quality, warc
+from storefront.llm.jobs import tokenizer_path
 
 SYLLABLES = ["ba", "ko", "mi", "ra", "lu", "ne", "to", "si"]
 
@@ -86,3 +87,10 @@ def test_replies_in_a_cycle_start_at_their_smallest_message(spark):
     assert {leaf: "".join(m for _, m in sorted(path)) for leaf, path in paths.items()} == {
         "c": "abc", "d": "abd", "y": "xy", "s": "s",
     }
+
+
+def test_encoding_and_decoding_at_once(spark):
+    documents = spark.createDataFrame([(1, prose(1, 40)), (2, None), (3, "")], "doc_id long, text string")
+    tokenizer = tokenizer_path()
+    apart = bpe.decode_tokens(bpe.encode_texts(documents, tokenizer), tokenizer).orderBy("doc_id")
+    assert bpe.encode_and_decode(documents, tokenizer).orderBy("doc_id").collect() == apart.collect()
