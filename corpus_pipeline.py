@@ -56,8 +56,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def add_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document with its token ids (packed 32-bit integers) and the text they decode to."""
-    tokenizer = tokenizer_path()
-    return bpe.decode_tokens(bpe.encode_texts(docs, tokenizer), tokenizer)
+    return bpe.encode_and_decode(docs, tokenizer_path())
 
 
 STAGES = [
