@@ -16,6 +16,15 @@ from storefront.llm.jobs import table, tokenizer_path
 from storefront.session import materialize, new_stage_folder, stages_removed_after
 
 GOOD_QUALITY = 0.5
+BATCH_ROWS = 1_000
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches; Spark's default of 10,000 rows suits narrow rows.
+
+    This holds for the session from here on, as Spark reads it when a stage runs.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 
 def _without(docs: DataFrame, refused: DataFrame) -> DataFrame:
@@ -30,6 +39,7 @@ def _without(docs: DataFrame, refused: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject. Only ids and texts are scored."""
+    _bound_batches(spark)
     model = quality.fit_quality(docs, table(spark, sf_dir, "labels"))
     scored = quality.score_quality(docs.select("doc_id", "text"), model)
     return _without(docs, scored.where(F.col("score") < GOOD_QUALITY))
@@ -37,12 +47,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, the document of smallest doc_id."""
+    _bound_batches(spark)
     groups = near_duplicates.group_near_duplicates(docs)
     return _without(docs, groups.where("doc_id <> class_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one holds already; n_chars, if there, follows."""
+    _bound_batches(spark)
     cut = repeats.cut_repeats(docs, letters=True)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -51,11 +63,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
+    _bound_batches(spark)
+    _bound_batches(spark)
     return _without(docs, decontamination.find_leaks(docs, table(spark, sf_dir, "benchmark")))
 
 
 def add_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document with its token ids (packed 32-bit integers) and the text they decode to."""
+    _bound_batches(spark)
     return bpe.encode_and_decode(docs, tokenizer_path())
 
 
