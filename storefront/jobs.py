@@ -11,7 +11,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storefront.operators import accounts, baskets, carts, catalog, ledger, quality, recommendations, search
+from storefront.operators import (
+    accounts,
+    baskets,
+    carts,
+    catalog,
+    corrections,
+    ledger,
+    quality,
+    recommendations,
+    search,
+)
 from storefront.plans import api_calls, checkout, registration
 from storefront.sinks.accounts import AccountStore
 from storefront.sinks.ledger import LedgerStore
@@ -109,6 +119,11 @@ def search_click_through(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.search_click_through(_catalog_inner(t), t.shop_event)
 
 
+def search_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return corrections.search_corrections(_catalog_inner(t), t.shop_event)
+
+
 # ---- baskets -------------------------------------------------------------
 
 

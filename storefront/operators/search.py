@@ -212,7 +212,7 @@ def search_zero_results(catalog: DataFrame, shop_event: DataFrame) -> DataFrame:
     )
 
 
-def _term(query: Column) -> Column:
+def search_term(query: Column) -> Column:
     """A query as a search term: trimmed and lower-cased."""
     return F.lower(strip_unicode_space(query))
 
@@ -220,7 +220,7 @@ def _term(query: Column) -> Column:
 def search_terms(shop_event: DataFrame) -> DataFrame:
     """(event_id, term, query) of each search, without those whose term is empty."""
     searches = distinct_by_key(typed_searches(shop_event), "event_id")
-    return searches.select("event_id", _term(F.col("query")).alias("term"), "query").where(F.length("term") > 0)
+    return searches.select("event_id", search_term(F.col("query")).alias("term"), "query").where(F.length("term") > 0)
 
 
 def search_click_through(catalog: DataFrame, shop_event: DataFrame) -> DataFrame:
