@@ -197,7 +197,7 @@ def receipts_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def checkout_mode_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return checkout.checkout_mode_diff(t.purchase_request, t.shopper, t.track, t.invoice)
+    return checkout.checkout_mode_diff(t.purchase_request, t.shopper, t.track)
 
 
 def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

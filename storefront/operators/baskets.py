@@ -10,7 +10,7 @@ sums; a missing price is never read as zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefront.functions.rows import distinct_by_key
@@ -51,18 +51,16 @@ def priced_bag(reqs: DataFrame, track: DataFrame) -> DataFrame:
     )
 
 
-def fold_lines(lines: DataFrame) -> DataFrame:
-    """Per request: exact total (null when any price is null), line count, null-price flag."""
-    return lines.groupBy("request_id").agg(
+def fold_lines(lines: DataFrame, *also: Column) -> DataFrame:
+    """Per request: line count, null-price flag, further aggregates if given, and the exact
+    total (null when any price is null)."""
+    folded = lines.groupBy("request_id").agg(
         F.sum("unit_price").cast("decimal(20,2)").alias("_sum"),
         F.count(F.lit(1)).alias("line_count"),
         (F.count("unit_price") < F.count(F.lit(1))).alias("has_null_price"),
-    ).select(
-        "request_id",
-        F.when(~F.col("has_null_price"), F.col("_sum")).alias("total"),
-        "line_count",
-        "has_null_price",
+        *also,
     )
+    return folded.withColumn("total", F.when(~F.col("has_null_price"), F.col("_sum"))).drop("_sum")
 
 
 def basket_priced_set(purchase_request: DataFrame, track: DataFrame) -> DataFrame:

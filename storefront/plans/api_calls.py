@@ -38,8 +38,8 @@ REPLIES = {
 REPEAT_SECONDS = 60
 
 
-def judge_purchases(typed: DataFrame, shopper: DataFrame, track: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(judged purchases, their priced lines), under the strict checkout rules."""
+def judge_purchases(typed: DataFrame, shopper: DataFrame, track: DataFrame) -> DataFrame:
+    """Posted purchases judged under the strict checkout rules, with their priced lines."""
     requests = typed.where(F.col("valid") & (F.col("route") == PURCHASE)).select(
         F.col("call_id").alias("request_id"), "customer_id", "track_ids", F.col("received_at").alias("requested_at")
     )
@@ -92,7 +92,7 @@ def api_replies(
     """Status and message that each posted purchase and sign-up was answered with."""
     routes = F.col("route").isin(PURCHASE, SIGNUP, ADMIN_SIGNUP)
     typed = materialize(type_calls(api_call.where(routes)), "typed-calls")
-    purchases, _ = judge_purchases(typed, shopper, track)
+    purchases = judge_purchases(typed, shopper, track)
     refused = materialize(_admin_refusals(typed, account), "refused-calls")
     invalid = typed.where("not valid").join(refused, "call_id", "left_anti")
     outcomes = (
@@ -109,15 +109,14 @@ def api_replies(
     )
 
 
-def find_repeats(purchases: DataFrame, lines: DataFrame, seconds: int = REPEAT_SECONDS) -> DataFrame:
+def find_repeats(purchases: DataFrame, seconds: int = REPEAT_SECONDS) -> DataFrame:
     """Billed purchases posted again within `seconds` of an equal one just before.
 
     Two purchases are equal when their customer and their sets of billed tracks are. Gives
     request_id, first_id (the last purchase before it that is no repeat itself),
     customer_id, requested_at and total.
     """
-    baskets = lines.groupBy("request_id").agg(F.array_sort(F.collect_list("track_id")).alias("tracks"))
-    billed = purchases.where(F.col("reason").isNull()).join(baskets, "request_id")
+    billed = purchases.where(F.col("reason").isNull()).withColumn("tracks", F.col("_lines.track_id"))
     same, order = ["customer_id", "tracks"], ["requested_at", "request_id"]
     billed = billed.select("request_id", *same, "requested_at", F.col("_total").cast("decimal(10,2)").alias("total"))
     timed = latest_before(billed, same, order, F.col("requested_at"), "before")
@@ -130,8 +129,8 @@ def find_repeats(purchases: DataFrame, lines: DataFrame, seconds: int = REPEAT_S
 def double_billing(api_call: DataFrame, shopper: DataFrame, track: DataFrame) -> DataFrame:
     """One row for each purchase that the shop billed although it repeats the one before."""
     typed = type_calls(api_call.where(F.col("route") == PURCHASE))
-    purchases, lines = judge_purchases(materialize(typed, "typed-purchases"), shopper, track)
-    return find_repeats(purchases, lines).select(
+    purchases = judge_purchases(materialize(typed, "typed-purchases"), shopper, track)
+    return find_repeats(purchases).select(
         F.col("request_id").alias("call_id"),
         F.col("first_id").alias("first_call_id"),
         "customer_id",
@@ -150,7 +149,7 @@ def bill_once(
     shows the call and invoice that it repeats.
     """
     typed = materialize(type_calls(api_call.where(F.col("route") == PURCHASE)), "typed-purchases")
-    repeats = materialize(find_repeats(*judge_purchases(typed, shopper, track)), "repeats")
+    repeats = materialize(find_repeats(judge_purchases(typed, shopper, track)), "repeats")
     once = typed.join(repeats.select(F.col("request_id").alias("call_id")), "call_id", "left_anti")
     requests = once.select(
         F.col("call_id").alias("request_id"), "customer_id", "track_ids", F.col("received_at").alias("requested_at")

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront import schemas
@@ -50,57 +50,89 @@ RESULT_COLUMNS = [
 
 @dataclass
 class CheckoutBatch:
-    """All outputs of one checkout run; each is a lazy DataFrame."""
+    """All outputs of one checkout run; each is a lazy DataFrame.
+
+    Every output comes from one written classification that holds each basket's priced lines,
+    so an invoice and its lines always agree, even if prices change meanwhile.
+    """
 
-    results: DataFrame
     numbered: DataFrame
-    priced: DataFrame
+    refused: DataFrame
     mode: str
     line_start: F.Column
     bounds: list[int]
 
+    @property
+    def results(self) -> DataFrame:
+        return self.numbered.select(*_invoice_columns()).unionByName(self.refused)
+
     @property
     def invoices(self) -> DataFrame:
-        return self.results.where(F.col("status") == "invoiced").select(
+        return self.numbered.select(*_invoice_columns()).select(
             "invoice_id", "customer_id", "invoice_date", "total", "request_id"
         )
 
     @property
-    def rejects(self) -> DataFrame:
-        return self.results.where(F.col("status") == "rejected").select(
-            "request_id", "customer_id", "reason", "invoice_date"
+    def billed_tracks(self) -> DataFrame:
+        """(request_id, track_id) of every invoice line."""
+        return self.numbered.select("request_id", F.explode("_lines.track_id").alias("track_id"))
+
+    @property
+    def records(self) -> DataFrame:
+        """Results with each invoice's lines nested (none for rejects)."""
+        first = F.col("_line_base") + 1
+        lines = F.transform(
+            "_lines",
+            lambda line, place: F.struct(
+                (first + place).cast("bigint").alias("invoice_line_id"),
+                line["track_id"].alias("track_id"),
+                line["unit_price"].alias("unit_price"),
+                line["quantity"].alias("quantity"),
+            ),
         )
+        invoiced = self._with_line_base().select(*_invoice_columns(), lines.alias("lines"))
+        nothing = F.array().cast(invoiced.schema["lines"].dataType)
+        return invoiced.unionByName(self.refused.withColumn("lines", nothing))
 
     @property
     def lines(self) -> DataFrame:
-        """Invoice lines; keys continue the stored lines in (invoice_id, track or position) order.
+        """Invoice lines; keys continue the stored lines in (invoice_id, track or position) order."""
+        placed = self._with_line_base().select(
+            "invoice_id", "request_id", "_line_base", F.posexplode("_lines").alias("_place", "_line")
+        )
+        return placed.select(
+            (F.col("_line_base") + F.col("_place") + 1).cast("bigint").alias("invoice_line_id"),
+            "invoice_id",
+            "request_id",
+            "_line.*",
+        )
 
-        Each invoice's first key is the stored maximum plus the line count of all
-        earlier invoices, a running sum computed range by range; the lines of one
-        invoice (one request body) are then numbered by a window over that request.
-        """
-        heads = running_offsets(
+    def _with_line_base(self) -> DataFrame:
+        """Invoices with the key before their first line: the stored maximum plus the line count
+        of all earlier invoices, a running sum computed range by range."""
+        return running_offsets(
             self.numbered,
             ["request_id"],
             "_line_base",
             weight=F.col("_line_count"),
             start=self.line_start,
             bounds=self.bounds,
-        ).select("request_id", "invoice_id", "_line_base")
-        order = "track_id" if self.mode == STRICT else "position"
-        line_rank = F.row_number().over(Window.partitionBy("request_id").orderBy(order))
-        extra = [] if self.mode == STRICT else ["position"]
-        return self.priced.join(heads, "request_id").select(
-            (F.col("_line_base") + line_rank).cast("bigint").alias("invoice_line_id"),
-            "invoice_id",
-            "request_id",
-            *extra,
-            "track_id",
-            "unit_price",
-            F.col("quantity").cast("int").alias("quantity"),
         )
 
 
+def _invoice_columns() -> list[F.Column]:
+    return [
+        F.col("request_id"),
+        F.lit("invoiced").alias("status"),
+        F.lit(None).cast("string").alias("reason"),
+        F.col("customer_id"),
+        F.col("invoice_id"),
+        F.col("_total").cast("decimal(10,2)").alias("total"),
+        F.col("_line_count").cast("int").alias("line_count"),
+        F.col("requested_at").alias("invoice_date"),
+    ]
+
+
 def _malformed() -> F.Column:
     return (
         F.col("customer_id").isNull()
@@ -118,16 +150,18 @@ def classify(
     shopper: DataFrame,
     track: DataFrame,
     mode: str = STRICT,
-) -> tuple[DataFrame, DataFrame]:
-    """Classify each distinct request; returns (classified requests, priced lines).
+) -> DataFrame:
+    """Classify each distinct request: request_id, customer_id, requested_at, reason (null
+    when invoiced), _total, _line_count and _lines.
 
-    The classified frame has request_id, customer_id, requested_at, reason
-    (null when invoiced), total and line_count. Lines carry request_id and, in
-    lenient mode, the basket position.
+    _lines are the basket's priced lines by track or, in lenient mode, by basket position,
+    which they carry too. A basket is one request body, so they fit into its row.
     """
     reqs = requests(purchase_request)
     lines = priced_set(reqs, track) if mode == STRICT else priced_bag(reqs, track)
-    folded = fold_lines(lines)
+    fields = ["track_id", "unit_price", "quantity"]
+    line = F.struct(*(fields if mode == STRICT else ["position", *fields]))
+    folded = fold_lines(lines, F.array_sort(F.collect_list(line)).alias("_lines"))
     joined = reqs.join(folded, "request_id", "left").join(
         _known_customers(shopper), "customer_id", "left"
     )
@@ -142,15 +176,15 @@ def classify(
     reason = reason.when(has_null_price, "null_price").when(
         total > F.lit(schemas.MAX_MONEY).cast("decimal(20,2)"), "total_overflow"
     )
-    classified = joined.select(
+    return joined.select(
         "request_id",
         "customer_id",
         "requested_at",
         reason.alias("reason"),
         total.alias("_total"),
         line_count.alias("_line_count"),
+        "_lines",
     )
-    return classified, lines
 
 
 def run_checkout(
@@ -162,9 +196,8 @@ def run_checkout(
     mode: str = STRICT,
 ) -> CheckoutBatch:
     """Classify, number and price a batch of requests against the stored ledger."""
-    classified, lines = classify(purchase_request, shopper, track, mode)
-    # Invoices, rejects and key ranges all read the classification: write it once.
-    classified = materialize(classified, f"checkout-{mode}")
+    # Invoices, lines, rejects and key ranges all read the classification: write it once.
+    classified = materialize(classify(purchase_request, shopper, track, mode), f"checkout-{mode}")
     invoiced = classified.where(F.col("reason").isNull())
     # One quantile pass over the raw request ids serves both invoice and line keys.
     bounds = range_bounds(purchase_request.select("request_id"), "request_id", default_buckets(classified))
@@ -175,17 +208,7 @@ def run_checkout(
         start=max_key(invoice, "invoice_id"),
         bounds=bounds,
     )
-    invoiced_out = numbered.select(
-        "request_id",
-        F.lit("invoiced").alias("status"),
-        F.lit(None).cast("string").alias("reason"),
-        "customer_id",
-        "invoice_id",
-        F.col("_total").cast("decimal(10,2)").alias("total"),
-        F.col("_line_count").cast("int").alias("line_count"),
-        F.col("requested_at").alias("invoice_date"),
-    )
-    rejected_out = classified.where(F.col("reason").isNotNull()).select(
+    refused = classified.where(F.col("reason").isNotNull()).select(
         "request_id",
         F.lit("rejected").alias("status"),
         "reason",
@@ -195,13 +218,10 @@ def run_checkout(
         F.lit(None).cast("int").alias("line_count"),
         F.col("requested_at").alias("invoice_date"),
     )
-    results = invoiced_out.unionByName(rejected_out)
-
     line_start = max_key(invoice_line, "invoice_line_id") if invoice_line is not None else F.lit(0)
     return CheckoutBatch(
-        results=results,
         numbered=numbered,
-        priced=lines,
+        refused=refused,
         mode=mode,
         line_start=line_start,
         bounds=bounds,
@@ -226,7 +246,7 @@ def checkout_lenient_lines(purchase_request, shopper, track, invoice, invoice_li
 
 def receipts(batch: CheckoutBatch, shopper: DataFrame, track: DataFrame) -> DataFrame:
     """The buyer's receipt per invoice: customer name, track names, total, ISO date."""
-    names = track_names_by_id(batch.lines.select("request_id", "track_id"), track)
+    names = track_names_by_id(batch.billed_tracks, track)
     return (
         batch.invoices.join(customer_names(shopper), "customer_id", "left")
         .join(names, "request_id", "left")
@@ -264,34 +284,21 @@ def write_receipts_json(receipt_rows: DataFrame, path: str) -> None:
     )
 
 
-def checkout_mode_diff(purchase_request, shopper, track, invoice) -> DataFrame:
+def checkout_mode_diff(purchase_request: DataFrame, shopper: DataFrame, track: DataFrame) -> DataFrame:
     """Requests the two rule sets bill differently (status, reason or total)."""
-    strict = checkout_strict(purchase_request, shopper, track, invoice).select(
-        "request_id",
-        F.col("status").alias("strict_status"),
-        F.col("reason").alias("strict_reason"),
-        F.col("total").alias("strict_total"),
-    )
-    lenient = checkout_lenient(purchase_request, shopper, track, invoice).select(
-        "request_id",
-        F.col("status").alias("lenient_status"),
-        F.col("reason").alias("lenient_reason"),
-        F.col("total").alias("lenient_total"),
-    )
-    differs = (
-        ~F.col("strict_status").eqNullSafe(F.col("lenient_status"))
-        | ~F.col("strict_reason").eqNullSafe(F.col("lenient_reason"))
-        | ~F.col("strict_total").eqNullSafe(F.col("lenient_total"))
-    )
-    return strict.join(lenient, "request_id").where(differs).select(
-        "request_id",
-        "strict_status",
-        "strict_reason",
-        "strict_total",
-        "lenient_status",
-        "lenient_reason",
-        "lenient_total",
-    )
+
+    def outcome(mode: str) -> DataFrame:
+        billed = F.col("reason").isNull()
+        return classify(purchase_request, shopper, track, mode).select(
+            "request_id",
+            F.when(billed, "invoiced").otherwise("rejected").alias(f"{mode}_status"),
+            F.col("reason").alias(f"{mode}_reason"),
+            F.when(billed, F.col("_total").cast("decimal(10,2)")).alias(f"{mode}_total"),
+        )
+
+    both = outcome(STRICT).join(outcome(LENIENT), "request_id")
+    same = [F.col(f"{STRICT}_{c}").eqNullSafe(F.col(f"{LENIENT}_{c}")) for c in ("status", "reason", "total")]
+    return both.where(~(same[0] & same[1] & same[2]))
 
 
 def ledger_after(invoice: DataFrame, batch: CheckoutBatch) -> DataFrame:

@@ -74,14 +74,19 @@ class SignupBatch:
         )
 
 
+def of_route(signup: DataFrame, route: str) -> DataFrame:
+    """The sign-ups that came through the chosen route(s)."""
+    if route == PUBLIC:
+        return signup.where(F.col("actor_email").isNull())
+    if route == ADMIN:
+        return signup.where(F.col("actor_email").isNotNull())
+    return signup
+
+
 def judge_reasons(signup: DataFrame, account: DataFrame, route: str = BOTH) -> DataFrame:
     """Every distinct sign-up of the chosen route(s) with its reason (null = created),
     judged against the stored accounts; no user ids yet."""
-    if route == PUBLIC:
-        signup = signup.where(F.col("actor_email").isNull())
-    elif route == ADMIN:
-        signup = signup.where(F.col("actor_email").isNotNull())
-    rows = signups(signup)
+    rows = signups(of_route(signup, route))
 
     actors = accounts_by_email(account).select(
         F.col("email").alias("actor_email"),

@@ -24,7 +24,7 @@ from storefront import schemas
 from storefront.functions.email import email_normalized
 from storefront.functions.ids import assign_dense_ids, max_key
 from storefront.operators.accounts import signups
-from storefront.plans.registration import BOTH, judge_reasons
+from storefront.plans.registration import BOTH, judge_reasons, of_route
 from storefront.session import materialize
 from storefront.sinks.batches import BatchStore
 
@@ -73,12 +73,13 @@ class AccountStore:
         )
         return stored.unionByName(new)
 
-    def commit_signups(self, signup: DataFrame, batch_id: int) -> bool:
-        """Judge a batch of sign-ups with the earlier ones sharing their addresses and
-        commit the new and changed outcomes as one batch. False if already committed."""
+    def commit_signups(self, signup: DataFrame, batch_id: int, route: str = BOTH) -> bool:
+        """Judge a batch of sign-ups (of one route, if named) with the earlier ones sharing their
+        addresses and commit the new and changed outcomes as one batch. False if already committed."""
         if self.batches.is_committed(batch_id):
             return False
         latest = self.latest()
+        signup = of_route(signup, route)
         fresh = signups(signup).join(latest.select("request_id"), "request_id", "left_anti")
         touched = (
             fresh.select(email_normalized(F.col("email")).alias("_norm"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storefront import schemas
-from storefront.plans.checkout import STRICT, CheckoutBatch, run_checkout
+from storefront.plans.checkout import STRICT, run_checkout
 from storefront.sinks.batches import BatchStore
 
 LINE = T.StructType(
@@ -41,20 +41,6 @@ RECORD = T.StructType(
 )
 
 
-def batch_records(batch: CheckoutBatch) -> DataFrame:
-    """One record per request with its invoice lines nested (empty for rejects)."""
-    nested = batch.lines.groupBy("request_id").agg(
-        F.array_sort(
-            F.collect_list(F.struct("invoice_line_id", "track_id", "unit_price", "quantity"))
-        ).alias("lines")
-    )
-    empty = F.array().cast(T.ArrayType(LINE))
-    return batch.results.join(nested, "request_id", "left").select(
-        *[c for c in RECORD.fieldNames() if c != "lines"],
-        F.coalesce(F.col("lines"), empty).alias("lines"),
-    )
-
-
 class LedgerStore:
     """Stored invoice snapshot plus committed checkout batches."""
 
@@ -114,4 +100,4 @@ class LedgerStore:
         seen = self.records().select("request_id")
         fresh = purchase_request.join(seen, "request_id", "left_anti")
         batch = run_checkout(fresh, shopper, track, self.invoices(), self.invoice_lines(), mode)
-        return self.batches.commit(batch_records(batch), batch_id)
+        return self.batches.commit(batch.records, batch_id)

@@ -167,7 +167,7 @@ def test_billing_once_charges_what_the_shop_billed_without_the_repeats(spark, sf
     once = jobs.purchases_billed_once(spark, sf001).agg(F.sum("total")).first()[0]
     twice = jobs.double_billing(spark, sf001).agg(F.sum("overcharge")).first()[0]
     t = ShopTables(spark, sf001)
-    judged, _ = api_calls.judge_purchases(type_calls(t.api_call), t.shopper, t.track)
+    judged = api_calls.judge_purchases(type_calls(t.api_call), t.shopper, t.track)
     assert once + twice == judged.where("reason is null").agg(F.sum("_total")).first()[0]
 
 

@@ -124,6 +124,6 @@ def test_receipts_and_json_keep_nulls(spark, shop, scratch):
 
 
 def test_mode_diff_law(spark, shop):
-    requests, shopper, track, invoice, _ = shop
-    diff = {r["request_id"] for r in checkout.checkout_mode_diff(requests, shopper, track, invoice).collect()}
+    requests, shopper, track, _, _ = shop
+    diff = {r["request_id"] for r in checkout.checkout_mode_diff(requests, shopper, track).collect()}
     assert diff == {1, 3, 4}
