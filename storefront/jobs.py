@@ -169,12 +169,29 @@ def _checkout(spark: SparkSession, tables_dir: str, mode: str) -> checkout.Check
     return checkout.run_checkout(t.purchase_request, t.shopper, t.track, t.invoice, t.invoice_line, mode)
 
 
-def checkout_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _checkout(spark, tables_dir, checkout.STRICT).results
+def _billed(spark: SparkSession, tables_dir: str, mode: str, ledger_root: str | None, batch_id: int) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    store = LedgerStore(spark, ledger_root or new_stage_folder(spark, f"ledger-{mode}"), t.invoice, t.invoice_line)
+    store.commit_checkout(t.purchase_request, t.shopper, t.track, batch_id, mode)
+    return store.results()
+
+
+def checkout_strict(
+    spark: SparkSession, tables_dir: str, ledger_root: str | None = None, batch_id: int = 0
+) -> DataFrame:
+    """Bill every purchase request under the strict rules and return the outcome of each.
+
+    Invoices, their lines and the rejects are appended to the ledger at ledger_root as one batch;
+    a batch_id that is there already adds nothing. Without ledger_root, the ledger lasts as long
+    as the process. The same holds for the lenient checkout.
+    """
+    return _billed(spark, tables_dir, checkout.STRICT, ledger_root, batch_id)
 
 
-def checkout_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _checkout(spark, tables_dir, checkout.LENIENT).results
+def checkout_lenient(
+    spark: SparkSession, tables_dir: str, ledger_root: str | None = None, batch_id: int = 0
+) -> DataFrame:
+    return _billed(spark, tables_dir, checkout.LENIENT, ledger_root, batch_id)
 
 
 def checkout_strict_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,8 +208,11 @@ def checkout_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checkout.receipts(batch, t.shopper, t.track)
 
 
-def receipts_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checkout.receipts_json(checkout_receipts(spark, tables_dir))
+def receipts_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the receipts as JSON-lines files to out_dir and return the objects as written."""
+    out_dir = out_dir or new_stage_folder(spark, "receipts-json")
+    checkout.write_receipts_json(checkout_receipts(spark, tables_dir), out_dir)
+    return checkout.read_receipts_json(spark, out_dir)
 
 
 def checkout_mode_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,14 +280,29 @@ def access_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.access_audit(t.auth_log, t.account)
 
 
-def register_public(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _registered(spark: SparkSession, tables_dir: str, route: str, accounts_root: str | None, batch_id: int) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return registration.register_public(t.signup, t.account)
+    store = AccountStore(spark, accounts_root or new_stage_folder(spark, f"accounts-{route}"), t.account)
+    store.commit_signups(t.signup, batch_id, route)
+    return store.results()
 
 
-def register_admin(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = ShopTables(spark, tables_dir)
-    return registration.register_admin(t.signup, t.account)
+def register_public(
+    spark: SparkSession, tables_dir: str, accounts_root: str | None = None, batch_id: int = 0
+) -> DataFrame:
+    """Append the accounts that public sign-ups create, and the rejects with their reason, to the
+    store at accounts_root as one batch, and return the outcome of each sign-up.
+
+    Without accounts_root, the store lasts as long as the process. The same holds for the
+    sign-ups that administrators make.
+    """
+    return _registered(spark, tables_dir, registration.PUBLIC, accounts_root, batch_id)
+
+
+def register_admin(
+    spark: SparkSession, tables_dir: str, accounts_root: str | None = None, batch_id: int = 0
+) -> DataFrame:
+    return _registered(spark, tables_dir, registration.ADMIN, accounts_root, batch_id)
 
 
 def users_append(spark: SparkSession, tables_dir: str, accounts_root: str | None = None) -> DataFrame:
@@ -438,8 +473,12 @@ def invoice_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.invoice_total_mismatch(t.invoice, t.invoice_line)
 
 
-def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quality_report(ShopTables(spark, tables_dir).stored())
+def quality_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the report as a table to out_dir and return it as written."""
+    report = quality.quality_report(ShopTables(spark, tables_dir).stored())
+    out_dir = out_dir or new_stage_folder(spark, "quality-report")
+    quality.write_quality_report(report, out_dir)
+    return spark.read.schema(report.schema).parquet(out_dir).select(report.columns)
 
 
 # ---- sources -------------------------------------------------------------
@@ -449,8 +488,13 @@ def typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_typed(spark, tables_dir)
 
 
-def purchase_request_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return request_checks.purchase_request_validate(ShopTables(spark, tables_dir).purchase_request)
+def purchase_request_validate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store valid requests under out_dir/valid and malformed ones under out_dir/quarantine, and
+    return the judgement of each."""
+    requests = ShopTables(spark, tables_dir).purchase_request
+    out_dir = out_dir or new_stage_folder(spark, "validated-requests")
+    request_checks.write_split_requests(requests, f"{out_dir}/valid", f"{out_dir}/quarantine")
+    return request_checks.purchase_request_validate(requests)
 
 
 # ---- streams -------------------------------------------------------------

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront import schemas
@@ -284,6 +284,12 @@ def write_receipts_json(receipt_rows: DataFrame, path: str) -> None:
     )
 
 
+def read_receipts_json(spark: SparkSession, path: str) -> DataFrame:
+    """(invoice_id, json) of each receipt that write_receipts_json wrote."""
+    invoice_id = F.get_json_object("value", "$.invoice_id").cast("bigint")
+    return spark.read.text(path).select(invoice_id.alias("invoice_id"), F.col("value").alias("json"))
+
+
 def checkout_mode_diff(purchase_request: DataFrame, shopper: DataFrame, track: DataFrame) -> DataFrame:
     """Requests the two rule sets bill differently (status, reason or total)."""
 

@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 
 from storefront import schemas
 
+# Tables and columns that the database names differently.
+DATABASE_TABLES = {"shopper": "customer", "account": "users"}
+DATABASE_COLUMNS = {("account", "password_hash"): "password"}
+
 
 def _key_range(spark: SparkSession, url: str, table: str, key: str, props: dict[str, str]) -> tuple[int, int] | None:
     bounds = (
@@ -40,7 +44,7 @@ def read_table_jdbc(
     """Read one shop table in parallel key-range strides, typed to its declared schema."""
     declared = schemas.STORED_TABLES[table]
     key = schemas.PRIMARY_KEYS[table]
-    name = source_table or table
+    name = source_table or DATABASE_TABLES.get(table, table)
     span = _key_range(spark, url, name, key, props)
     if span is None:
         return spark.createDataFrame([], declared)
@@ -54,10 +58,17 @@ def read_table_jdbc(
         numPartitions=max(1, min(num_partitions, hi - lo + 1)),
         properties=props,
     )
+    return typed_rows(raw, table)
+
+
+def typed_rows(raw: DataFrame, table: str) -> DataFrame:
+    """Rows as the database returns them, with the declared names and types of the shop table."""
     by_lower = {c.lower(): c for c in raw.columns}
-    return raw.select(
-        *[F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in declared.fields]
-    )
+    columns = []
+    for field in schemas.STORED_TABLES[table].fields:
+        stored = DATABASE_COLUMNS.get((table, field.name), field.name)
+        columns.append(F.col(by_lower[stored]).cast(field.dataType).alias(field.name))
+    return raw.select(*columns)
 
 
 def snapshot_from_database(
@@ -70,11 +81,11 @@ def snapshot_from_database(
 ) -> dict[str, str]:
     """Copy the eight shop tables to typed Parquet under out_dir; returns table -> path.
 
-    table_names maps a shop table to its name in the database where they differ.
+    table_names maps a shop table to its name in the database where it isn't the usual one.
     """
     written = {}
     for table in schemas.STORED_TABLES:
-        source = (table_names or {}).get(table, table)
+        source = (table_names or {}).get(table)
         frame = read_table_jdbc(spark, url, table, props, num_partitions, source)
         path = f"{out_dir.rstrip('/')}/{table}.parquet"
         frame.write.mode("overwrite").parquet(path)

@@ -1,8 +1,8 @@
 """Typed reads of the shop's Parquet tables.
 
-Every table is read with its declared schema. The file's own schema is checked
-first (a footer read, no data scan) so that a column stored with another type
-fails loudly instead of being cast silently. An absent table reads as an empty
+Every table is read with its declared schema. The schemas of all its files are checked
+first (footer reads in parallel, no data scan) so that a column that is absent, or stored
+with another type in any file, fails loudly instead of being cast silently. An absent table reads as an empty
 DataFrame of the declared schema, as a freshly created database would.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +20,7 @@ from storefront.session import hadoop_path
 
 
 class SchemaMismatch(ValueError):
-    """A stored file declares a column with a type other than the declared one."""
+    """A table lacks a declared column, or a file stores one with another type."""
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -37,11 +38,11 @@ def _table_exists(spark: SparkSession, base_dir: str, path: str) -> bool:
 
 
 def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None:
-    """Raise SchemaMismatch when a declared column is stored with another type."""
+    """Raise SchemaMismatch when a declared column is absent or stored with another type."""
     stored = {f.name: f.dataType for f in found.fields}
     for field in declared.fields:
         if field.name not in stored:
-            continue
+            raise SchemaMismatch(f"{name} has no column {field.name}")
         if stored[field.name] != field.dataType:
             raise SchemaMismatch(
                 f"{name}.{field.name} is stored as {stored[field.name].simpleString()}, "
@@ -49,6 +50,16 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
             )
 
 
+def _stored_schema(spark: SparkSession, path: str, name: str) -> T.StructType:
+    """The schema that all files of the table agree on."""
+    try:
+        return spark.read.option("mergeSchema", True).parquet(path).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" in str(error.java_exception):
+            raise SchemaMismatch(f"files of {name} store a column with different types") from error
+        raise
+
+
 def read_table(
     spark: SparkSession,
     base_dir: str,
@@ -60,7 +71,7 @@ def read_table(
     path = table_path(base_dir, name)
     if not _table_exists(spark, base_dir, path):
         return spark.createDataFrame([], declared)
-    check_schema(spark.read.parquet(path).schema, declared, name)
+    check_schema(_stored_schema(spark, path, name), declared, name)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -3,6 +3,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from storefront import schemas
+from storefront.sources import database
 from storefront.sources import requests as request_checks
 from storefront.sources.tables import SchemaMismatch, read_table, typed_load
 
@@ -66,3 +67,22 @@ def test_validation_and_quarantine(spark, scratch):
     request_checks.write_split_requests(reqs, f"{scratch}/valid", f"{scratch}/quarantine")
     assert spark.read.parquet(f"{scratch}/valid").count() == 2
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 3
+
+
+def test_every_file_of_a_table_is_checked(spark, scratch):
+    spark.createDataFrame([(1, "a")], "genre_id bigint, name string").write.parquet(f"{scratch}/genre.parquet")
+    assert read_table(spark, scratch, "genre").count() == 1
+    odd_part = spark.createDataFrame([(2, "b")], "genre_id int, name string")
+    odd_part.write.mode("append").parquet(f"{scratch}/genre.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, scratch, "genre")
+    pq.write_table(pa.table({"artist_id": pa.array([1], pa.int64())}), f"{scratch}/artist.parquet")
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, scratch, "artist")
+
+
+def test_rows_of_the_database_get_declared_names_and_types(spark):
+    # A made-up account for the test.
+    raw = spark.sql("SELECT 1 AS user_id, 'a@b.example' AS email, 'h' AS password, 'usuario' AS role, "
+                    "timestamp_ntz'2024-01-01 00:00:00' AS created_at")
+    assert database.typed_rows(raw, "account").schema.simpleString() == schemas.ACCOUNT.simpleString()
