@@ -17,14 +17,17 @@ from storefront.session import materialize, new_stage_folder, stages_removed_aft
 
 GOOD_QUALITY = 0.5
 BATCH_ROWS = 1_000
+BATCH_BYTES = 8 << 20
 
 
 def _bound_batches(spark: SparkSession) -> None:
-    """Send texts to Python in small batches; Spark's default of 10,000 rows suits narrow rows.
+    """Send texts to Python in small batches; Spark's defaults of 10,000 rows and 64 MB suit
+    narrow rows, while a few very long texts would fill a batch of any number of rows.
 
     This holds for the session from here on, as Spark reads it when a stage runs.
     """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def _without(docs: DataFrame, refused: DataFrame) -> DataFrame:
@@ -64,7 +67,6 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     _bound_batches(spark)
-    _bound_batches(spark)
     return _without(docs, decontamination.find_leaks(docs, table(spark, sf_dir, "benchmark")))
 
 
