@@ -11,7 +11,8 @@ substring that every match must contain (the rarest 1-, 2- or 3-gram of its
 longest literal run), the catalog is indexed by its grams, candidates come from
 an equi-join on the gram, and the exact LIKE rule then decides. Queries with no
 literal character at all ('', '%', '_', ...) only constrain the length of the
-text and are answered by an equi-join on that length. The result is exact.
+text and are answered by an equi-join on that length. The result is exact. Both
+sides of the join stay distributed; only counts per gram are sent whole.
 """
 
 from __future__ import annotations
@@ -38,8 +39,15 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# Longest gram kept in the candidate index.
+# Longest gram that tracks are filed under, and how many numbers stand for grams.
 GRAM = 3
+GRAM_KEYS = 1 << 17
+
+# Stands between the texts of a track where they are searched together.
+BORDER = "\n"
+
+# Tracks of one key that are compared with its queries in one place.
+SHARE = 10_000
 
 SEARCHED_FIELDS = ("name", "artist", "genre")
 
@@ -98,9 +106,9 @@ def _literal_runs(pattern: Column) -> Column:
 
 
 def _is_plain(pattern: Column, runs: Column) -> Column:
-    """True when the pattern is '%' + one literal run + '%' with no other wildcard."""
+    """True when the pattern is '%' + one literal run + '%' with no other wildcard or border."""
     wildcards = F.regexp_replace(pattern, r"(?s)\\.|[^%_]", "")
-    return (F.size(runs) == 1) & (wildcards == "%%")
+    return (F.size(runs) == 1) & (wildcards == "%%") & ~F.contains(pattern, F.lit(BORDER))
 
 
 def _longest(runs: Column) -> Column:
@@ -118,27 +126,66 @@ def _grams(text: Column, size: Column) -> Column:
     return F.transform(starts, lambda s: F.substring(text, s, size))
 
 
-def _catalog_texts(catalog: DataFrame) -> DataFrame:
-    """One row per non-null searched text of the catalog, lower-cased."""
-    fields = F.array(*[F.lower(F.col(c)) for c in SEARCHED_FIELDS])
-    return catalog.select("track_id", F.explode(fields).alias("text")).where(F.col("text").isNotNull())
+def _track_texts(catalog: DataFrame) -> DataFrame:
+    """One row per track: its searched texts, lower-cased, and the length of the longest."""
+    fields = F.filter(F.array(*[F.lower(F.col(c)) for c in SEARCHED_FIELDS]), lambda text: text.isNotNull())
+    texts = F.array_distinct(F.flatten(F.collect_list(fields))).alias("texts")
+    longest = F.array_max(F.transform("texts", lambda text: F.length(text)))
+    return catalog.groupBy("track_id").agg(texts).where(F.size("texts") > 0).withColumn("longest", longest)
+
+
+def _gram_keys(text: Column, size: Column) -> Column:
+    """Numbers from 0 to GRAM_KEYS - 1 for the substrings of the given size. Two grams may
+    get the same number, which only costs comparisons."""
+    return F.transform(_grams(text, size), lambda gram: F.pmod(F.xxhash64(gram), F.lit(GRAM_KEYS)).cast("int"))
+
 
+def _length_key(length: Column) -> Column:
+    """Lengths are filed beside the grams, as negative numbers."""
+    return (-length - 1).cast("int")
 
-def _gram_index(texts: DataFrame) -> DataFrame:
-    """(gram, track_id, text) for every distinct 1- to GRAM-long substring of each
-    searched text."""
+
+def _text_keys(texts: DataFrame) -> DataFrame:
+    """(key, track_id, texts) for every 1- to GRAM-long substring of a track's texts and for
+    the longest text's length, once per track."""
     sizes = F.array(*[F.lit(k) for k in range(1, GRAM + 1)])
-    all_grams = F.array_distinct(F.flatten(F.transform(sizes, lambda k: _grams(F.col("text"), k))))
-    return texts.select("track_id", "text", F.explode(all_grams).alias("gram"))
+    grams = F.flatten(F.transform("texts", lambda text: F.flatten(F.transform(sizes, lambda k: _gram_keys(text, k)))))
+    keys = F.array_distinct(F.concat(grams, F.array(_length_key(F.col("longest")))))
+    return texts.select("track_id", "texts", F.explode(keys).alias("key"))
+
 
+def _query_keys(parsed: DataFrame, filed: DataFrame) -> DataFrame:
+    """The keys of filed (key, tracks) under which all tracks of a query are found.
 
-def search_batch(catalog: DataFrame, queries: DataFrame) -> DataFrame:
+    A query with a literal run has one: the rarest gram of its longest run. A query without
+    matches the tracks with a text of at least as many characters as it has '_', so it has
+    one key for each such length.
+    """
+    longest = _longest(F.col("runs"))
+    grams = F.array_distinct(_gram_keys(longest, F.least(F.length(longest), F.lit(GRAM))))
+    rarest = (
+        parsed.where(F.size("runs") > 0)
+        .select("query", F.explode(grams).alias("key"))
+        .join(F.broadcast(filed), "key", "left")
+        .groupBy("query")
+        .agg(F.min(F.struct(F.coalesce("tracks", F.lit(0)).alias("tracks"), "key")).alias("rarest"))
+        .select("query", "rarest.key", "rarest.tracks")
+        .where("tracks > 0")
+    )
+    needed = F.length("pattern") - F.length(F.regexp_replace("pattern", "_", ""))
+    lengths = filed.where("key < 0")
+    wild = parsed.where(F.size("runs") == 0).select("query", needed.alias("needed"))
+    by_length = wild.join(F.broadcast(lengths), F.col("key") <= _length_key(F.col("needed")))
+    return rarest.unionByName(by_length.select("query", "key", "tracks"))
+
+
+def search_batch(catalog: DataFrame, queries: DataFrame, share: int = SHARE) -> DataFrame:
     """Every distinct query with every track search_tracks returns for it.
 
     queries holds a column 'query' (texts exactly as typed; repeats allowed).
-    A track matches a query when one of its searched texts matches; that text
-    then contains the query's chosen gram, so each gram-index row carries its
-    text and is checked on the spot, with no join back to the catalog.
+    Tracks and queries meet on a key and the exact rule decides there. A query finds each
+    track under one key only, so no pair is made twice. The tracks of a frequent key are
+    dealt to shares of about the given size, and its queries visit every share.
     """
     distinct_queries = queries.select("query").where(F.col("query").isNotNull()).distinct()
     parsed = (
@@ -148,54 +195,35 @@ def search_batch(catalog: DataFrame, queries: DataFrame) -> DataFrame:
     )
     # Both the catalog texts and the query list feed several branches: write them once.
     parsed = materialize(parsed, "search-queries")
-    texts = materialize(_catalog_texts(catalog), "search-texts")
-
-    with_literal = parsed.where(F.size("runs") > 0).withColumn("longest", _longest(F.col("runs")))
-    index = _gram_index(texts)
-    frequency = index.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
-
-    # The rarest gram of each query's longest literal run; a gram absent from the
-    # catalog has frequency 0 and yields no candidates, which is exact.
-    query_grams = with_literal.select(
-        "query",
-        "pattern",
-        "plain",
-        F.element_at("runs", 1).alias("needle"),
-        F.explode(
-            F.array_distinct(_grams(F.col("longest"), F.least(F.length("longest"), F.lit(GRAM))))
-        ).alias("gram"),
-    )
-    chosen = (
-        query_grams.join(frequency, "gram", "left")
-        .withColumn("freq", F.coalesce("freq", F.lit(0)))
-        .groupBy("query", "pattern", "plain", "needle")
-        .agg(F.min_by("gram", F.struct("freq", "gram")).alias("gram"))
+    keys = _text_keys(materialize(_track_texts(catalog), "search-texts"))
+    # At most GRAM_KEYS rows and one for each length, however large the catalog is.
+    filed = materialize(keys.groupBy("key").agg(F.count(F.lit(1)).alias("tracks")), "search-keys")
+
+    shares = F.ceil(F.col("tracks") / share).cast("int").alias("shares")
+    asked = materialize(_query_keys(parsed, filed).select("query", "key", shares), "query-keys")
+    wanted = asked.select("key", "shares").distinct()
+    visits = asked.select("query", "key", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+    first, last = F.get("runs", F.lit(0)), F.get("runs", F.size("runs") - 1)
+    rules = parsed.select("query", "pattern", "plain", first.alias("first_run"), last.alias("last_run"))
+    dealt = keys.join(F.broadcast(wanted), "key").select(
+        "key", F.pmod(F.xxhash64("track_id"), "shares").cast("int").alias("share"), "track_id", "texts"
     )
-    # A plain query is one literal between the two wrapping '%': a substring test
-    # decides it. Only patterns with inner wildcards need LIKE, whose pattern
-    # differs per row and is compiled per row.
-    matches = F.when(F.col("plain"), F.instr(F.col("text"), F.col("needle")) > 0).otherwise(
-        F.like(F.col("text"), F.lower(F.col("pattern")))
+    # A text that matches holds every literal run of its query. That decides a plain query (one
+    # literal between the two wrapping '%') for all texts of a track at once, as it can't reach
+    # over the border between two. Patterns with inner wildcards need LIKE as well, whose
+    # pattern differs per row and is compiled per row.
+    text = F.array_join("texts", BORDER)
+    matches = (
+        F.when(F.col("key") < 0, True)
+        .when(~F.contains(text, F.col("first_run")), False)
+        .when(F.col("plain"), True)
+        .when(~F.contains(text, F.col("last_run")), False)
+        .otherwise(F.exists("texts", lambda text: F.like(text, F.lower(F.col("pattern")))))
     )
-    from_grams = chosen.join(index, "gram").where(matches).select("query", "track_id")
-
-    # Wildcard-only patterns: a text matches exactly when it has at least as
-    # many characters as the pattern has '_', so no further check is needed.
-    wild = parsed.where(F.size("runs") == 0).select(
-        "query", (F.length("pattern") - F.length(F.regexp_replace("pattern", "_", ""))).alias("need")
-    )
-    longest_need = wild.agg(F.coalesce(F.max("need"), F.lit(-1))).scalar()
-    needs = F.when(
-        longest_need >= 0, F.sequence(F.lit(0), F.least(F.col("len"), longest_need))
-    ).otherwise(F.array().cast("array<int>"))
-    lengths = (
-        texts.groupBy("track_id")
-        .agg(F.max(F.length("text")).alias("len"))
-        .select("track_id", F.explode(needs).alias("need"))
-    )
-    from_length = wild.join(lengths, "need").select("query", "track_id")
-
-    return from_grams.unionByName(from_length).distinct()
+    # Spark takes a table of keys for as small as the texts it is made from and would send it
+    # whole to every executor; a sort-merge join keeps it distributed.
+    met = dealt.hint("merge").join(visits.join(rules, "query"), ["key", "share"])
+    return met.where(matches).select("query", "track_id")
 
 
 def search_zero_results(catalog: DataFrame, shop_event: DataFrame) -> DataFrame:

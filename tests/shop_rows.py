@@ -4,6 +4,7 @@ All names, addresses and hashes here are made up for the tests.
 """
 
 import datetime
+import re
 from decimal import Decimal
 
 from storefront import schemas
@@ -53,3 +54,9 @@ def shoppers(spark):
             (3, "Ann", None, "ann@example.com"),
         ],
     )
+
+
+def joined_by_merge(df, key):
+    """True when the plan has a sort-merge join on the key, which sends neither side whole."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.search(rf"SortMergeJoin[^\n]*\[{key}#", plan) is not None

@@ -4,7 +4,7 @@ import pytest
 
 from storefront import schemas
 from storefront.operators import catalog, search
-from tests.shop_rows import catalog_tables, frame, shoppers
+from tests.shop_rows import T0, catalog_tables, frame, joined_by_merge, shoppers
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +70,18 @@ def test_batch_search_equals_one_search_per_query(spark, shop):
     assert got == want
 
 
+def test_search_batch_deals_frequent_keys_and_never_sends_them_whole(spark, shop):
+    *_, inner = shop
+    queries = ["o", "rock", "", "_", "r%k", "k\nr", "Hymn"]
+    asked = spark.createDataFrame([(q,) for q in queries], "query string")
+    twice = inner.unionByName(inner)
+    found = search.search_batch(twice, asked, share=2)
+    got = [(r["query"], r["track_id"]) for r in found.collect()]
+    assert sorted(got) == sorted((q, t) for q in queries for t in ids(search.search_tracks(inner, q)))
+    # The tables of this test would fit into a broadcast; the filed tracks must not be in one.
+    assert joined_by_merge(found, "key")
+
+
 def test_search_or_browse_blank_lists_first_page(shop):
     track, album, artist, genre, inner = shop
     browse = search.search_or_browse(track, album, artist, genre, inner, " \t")
