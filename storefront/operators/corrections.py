@@ -96,8 +96,10 @@ def nearest_words(terms: DataFrame, words: DataFrame) -> DataFrame:
     distance = F.levenshtein("term", "candidate", MAX_EDITS)  # -1 if farther
     asked = terms.select("term", F.explode(_term_keys(F.col("term"))).alias("key"))
     filed = words.select("candidate", "tracks", F.explode(_name_keys(F.col("candidate"))).alias("key"))
+    # A table of keys is far larger than the texts it is made from, by which Spark judges
+    # whether to send it whole to every executor; a sort-merge join keeps it distributed.
     near = (
-        asked.join(filed, "key")
+        asked.join(filed.hint("merge"), "key")
         .select("term", "candidate", "tracks", distance.alias("distance"))
         .where((F.col("distance") >= 0) & (F.col("distance") < F.length("term")))
     )

@@ -4,7 +4,7 @@ import random
 
 from storefront import schemas
 from storefront.operators import catalog, corrections
-from tests.shop_rows import T0, catalog_tables, frame
+from tests.shop_rows import T0, catalog_tables, frame, joined_by_merge
 
 
 def edits(a, b):
@@ -48,6 +48,13 @@ def test_nearest_words_equal_a_full_comparison(spark):
     assert {r["term"]: (r["suggestion"], r["distance"]) for r in got.collect()} == expected(terms, words)
 
 
+def test_keys_of_names_are_never_sent_whole(spark):
+    terms = spark.createDataFrame([("thundr",)], "term string")
+    near = corrections.nearest_words(terms, spark.createDataFrame([("thunder", 1)], "candidate string, tracks bigint"))
+    assert [tuple(r) for r in near.collect()] == [("thundr", "thunder", 1)]
+    assert joined_by_merge(near, "key")
+
+
 def test_only_searches_without_results_are_corrected(spark):
     track, album, artist, genre = catalog_tables(spark)
     inner = catalog.catalog_inner(track, album, artist, genre)
