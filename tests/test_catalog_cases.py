@@ -82,6 +82,18 @@ def test_search_batch_deals_frequent_keys_and_never_sends_them_whole(spark, shop
     assert joined_by_merge(found, "key")
 
 
+def test_searches_without_results_never_send_filed_tracks_whole(spark, shop):
+    *_, inner = shop
+    columns = schemas.SHOP_EVENT.fieldNames()
+    typed = [
+        tuple({"event_id": i, "session_id": i // 2, "ts": T0, "action": "search", "query": q}.get(c) for c in columns)
+        for i, q in enumerate(["zzz", "zzz", "Hymn", "zzz", "hymm"])
+    ]
+    missed = search.search_zero_results(inner, frame(spark, schemas.SHOP_EVENT, typed))
+    assert sorted(map(tuple, missed.collect())) == [("hymm", 1, 1), ("zzz", 3, 2)]
+    assert joined_by_merge(missed, "key")
+
+
 def test_search_or_browse_blank_lists_first_page(shop):
     track, album, artist, genre, inner = shop
     browse = search.search_or_browse(track, album, artist, genre, inner, " \t")
