@@ -2,11 +2,17 @@
 
 Counting how often two tracks share an invoice takes every pair of an invoice's tracks. An
 invoice's tracks are dealt to blocks of bounded size and pairs are made block by block, so
-a very large invoice is spread over many tasks. Pairs are counted before they are shuffled.
+a very large invoice is spread over many tasks.
+
+A few columns of numbers are short when written but long once paired, counted and sorted, so
+pairs and scores are dealt to tasks by their number of rows: a task's memory stays the same
+however many invoices there are.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +22,9 @@ from storefront.session import materialize
 TOP = 10
 BLOCK = 256
 
+# Rows that one task counts or adds up.
+TASK_ROWS = 300_000
+
 TOGETHER = "together"
 BEST_SELLERS = "best_sellers"
 
@@ -27,6 +36,11 @@ def tracks_by_invoice(invoice: DataFrame, invoice_line: DataFrame, track: DataFr
     return known.join(invoice.select("invoice_id"), "invoice_id", "left_semi").distinct()
 
 
+def _dealt(rows: DataFrame, number: int, *keys: str) -> DataFrame:
+    """The rows dealt by their keys to tasks of about TASK_ROWS rows; number is how many they are at most."""
+    return rows.repartition(max(1, math.ceil(number / TASK_ROWS)), *keys)
+
+
 def _pairs(items: DataFrame, block: int) -> DataFrame:
     """(a, b), a < b, for each two tracks of an invoice, once per invoice."""
     sizes = items.groupBy("invoice_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
@@ -47,7 +61,9 @@ def _top(rows: DataFrame, group: str, best_first: list[Column], top: int) -> Dat
 
 def bought_together(items: DataFrame, top: int = TOP, block: int = BLOCK) -> DataFrame:
     """For each track the tracks most often on the same invoice; ties by smaller other_id."""
-    counted = _pairs(items, block).groupBy("a", "b").agg(F.count(F.lit(1)).alias("together"))
+    sizes = items.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = sizes.agg(F.coalesce(F.sum(F.expr("n * (n - 1) div 2")), F.lit(0))).first()[0]
+    counted = _dealt(_pairs(items, block), pairs, "a", "b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("together"))
     sides = [F.struct(F.col(x).alias("track_id"), F.col(y).alias("other_id")) for x, y in ("ab", "ba")]
     both = counted.select(F.explode(F.array(*sides)).alias("pair"), "together").select("pair.*", "together")
     best = _top(both, "track_id", [F.desc("together"), F.asc("other_id")], top)
@@ -70,9 +86,12 @@ def tracks_owned(shopper: DataFrame, invoice: DataFrame, items: DataFrame) -> Da
 def recommend(owned: DataFrame, together: DataFrame, top: int = TOP) -> DataFrame:
     """For each customer the tracks not owned yet with the highest sum of `together` over the
     owned tracks; ties by smaller track_id."""
+    others = owned.join(together.select("track_id", "other_id", "together"), "track_id").select(
+        "customer_id", F.col("other_id").alias("track_id"), "together"
+    )
     scores = (
-        owned.join(together.select("track_id", "other_id", "together"), "track_id")
-        .groupBy("customer_id", F.col("other_id").alias("track_id"))
+        _dealt(others, owned.count() * top, "customer_id", "track_id")
+        .groupBy("customer_id", "track_id")
         .agg(F.sum("together").alias("score"))
         .join(owned, ["customer_id", "track_id"], "left_anti")
     )
