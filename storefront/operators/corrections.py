@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefront.operators.search import SEARCHED_FIELDS, search_batch, search_term, search_terms
+from storefront.operators.search import SEARCHED_FIELDS, search_term, search_terms, without_results
 from storefront.session import materialize
 
 MAX_EDITS = 2
@@ -115,8 +115,8 @@ def search_corrections(catalog: DataFrame, shop_event: DataFrame) -> DataFrame:
     terms = materialize(
         search_terms(shop_event).groupBy("term").agg(F.count(F.lit(1)).alias("searches")), "search-terms"
     )
-    found = search_batch(catalog, terms.select(F.col("term").alias("query"))).select(F.col("query").alias("term"))
-    missed = materialize(terms.join(found.distinct(), "term", "left_anti"), "missed-terms")
-    return missed.join(nearest_words(missed, catalog_words(catalog)), "term", "left").select(
+    missed = without_results(catalog, terms.withColumnRenamed("term", "query")).withColumnRenamed("query", "term")
+    missed = materialize(missed, "missed-terms")
+    return missed.join(nearest_words(missed, catalog_words(catalog)).hint("merge"), "term", "left").select(
         "term", "searches", "suggestion", "distance"
     )

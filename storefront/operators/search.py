@@ -221,23 +221,29 @@ def search_batch(catalog: DataFrame, queries: DataFrame, share: int = SHARE) ->
         .otherwise(F.exists("texts", lambda text: F.like(text, F.lower(F.col("pattern")))))
     )
     # Spark takes a table of keys for as small as the texts it is made from and would send it
-    # whole to every executor; a sort-merge join keeps it distributed.
-    met = dealt.hint("merge").join(visits.join(rules, "query"), ["key", "share"])
+    # whole to every executor; a sort-merge join keeps it distributed. So it does for the queries,
+    # whose written file is far smaller than their rows.
+    met = dealt.hint("merge").join(visits.join(rules.hint("merge"), "query"), ["key", "share"])
     return met.where(matches).select("query", "track_id")
 
 
+def without_results(catalog: DataFrame, queries: DataFrame) -> DataFrame:
+    """The rows of queries, one for each text in the column 'query', whose text finds no track.
+
+    Both sides of the join grow with the searches, so neither is sent whole to the executors.
+    """
+    found = search_batch(catalog, queries).select("query").distinct()
+    return queries.join(found.hint("merge"), "query", "left_anti")
+
+
 def search_zero_results(catalog: DataFrame, shop_event: DataFrame) -> DataFrame:
     """Typed queries that found no track, with their search and session counts."""
-    searches = typed_searches(shop_event)
-    found = search_batch(catalog, searches).select("query").distinct()
-    return (
-        searches.join(found, "query", "left_anti")
-        .groupBy("query")
-        .agg(
-            F.countDistinct("event_id").alias("searches"),
-            F.countDistinct("session_id").alias("sessions"),
-        )
+    # Counted first, so that a frequent query is one row where it meets its results.
+    counted = typed_searches(shop_event).groupBy("query").agg(
+        F.countDistinct("event_id").alias("searches"),
+        F.countDistinct("session_id").alias("sessions"),
     )
+    return without_results(catalog, materialize(counted, "counted-queries"))
 
 
 def search_term(query: Column) -> Column:

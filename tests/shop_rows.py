@@ -60,3 +60,9 @@ def joined_by_merge(df, key):
     """True when the plan has a sort-merge join on the key, which sends neither side whole."""
     plan = df._jdf.queryExecution().executedPlan().toString()
     return re.search(rf"SortMergeJoin[^\n]*\[{key}#", plan) is not None
+
+
+def sent_whole(df, key):
+    """True when the plan, final once df was collected, sends one side of a join on the key to every executor."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.search(rf"BroadcastHashJoin \[{key}#", plan) is not None

@@ -4,7 +4,7 @@ import pytest
 
 from storefront import schemas
 from storefront.operators import catalog, search
-from tests.shop_rows import T0, catalog_tables, frame, joined_by_merge, shoppers
+from tests.shop_rows import T0, catalog_tables, frame, joined_by_merge, sent_whole, shoppers
 
 
 @pytest.fixture(scope="module")
@@ -94,6 +94,21 @@ def test_searches_without_results_never_send_filed_tracks_whole(spark, shop):
     assert joined_by_merge(missed, "key")
 
 
+def test_typed_queries_are_never_sent_whole(spark, shop):
+    *_, inner = shop
+    columns = schemas.SHOP_EVENT.fieldNames()
+    typed = frame(spark, schemas.SHOP_EVENT, [
+        tuple({"event_id": i, "session_id": 1, "ts": T0, "action": "search", "query": q}.get(c) for c in columns)
+        for i, q in enumerate(["zzz", "Hymn", "zzz"])
+    ])
+    found = search.search_batch(inner, search.typed_searches(typed))
+    assert [tuple(r) for r in found.collect()] == [("Hymn", 1)]
+    assert not sent_whole(found, "query")
+    missed = search.search_zero_results(inner, typed)
+    assert [tuple(r) for r in missed.collect()] == [("zzz", 2, 1)]
+    assert not sent_whole(missed, "query")
+
+
 def test_search_or_browse_blank_lists_first_page(shop):
     track, album, artist, genre, inner = shop
     browse = search.search_or_browse(track, album, artist, genre, inner, " \t")
