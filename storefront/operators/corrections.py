search_corrections: file long names under half as many keys

Symptom: search_corrections shuffles many times the bytes it reads, mostly keys under which search terms and catalog names meet.
Evidence: at sf0.1 it wrote 54 MB of shuffle; the keys of terms and names were the two largest exchanges after the search itself.
Fix: of two edits, either at most one falls into a name's first half or the second half is unchanged, so the second half needs one key instead of one for each deletion. Terms are cut at three places, not six, and keys take 4 bytes, not 8. No near name is missed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2854 -> 2114 s, shuffle 7.46 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.40 GB, longest task 41 -> 44 s, peak JVM execution memory of a task 739 -> 336 MB; at 6 GB of input CPU 15394 -> 12214 s, shuffle 44.74 -> 22.93 GB, spill 0.51 -> 0.00 GB, read 2.33 -> 2.33 GB, longest task 142 -> 58 s, peak JVM execution memory of a task 908 -> 354 MB; with hot keys, at 1 GB of input CPU 2074 -> 1843 s, shuffle 6.54 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 28 -> 41 s, peak JVM execution memory of a task 706 -> 321 MB.

@@ -5,9 +5,10 @@ that differ by few edits meet on a shared key, by an equi-join, and the edit dis
 
 - Two texts at most two edits apart become equal once up to two characters are deleted from each.
   Short names are filed under all texts that such deletions give.
-- That is too many for long names. Of two edits, at most one falls into one half of the name, so
-  each half is filed under what at most one deletion gives, and is looked up with every start or
-  end of the term that may correspond to it.
+- That is too many for long names. Of two edits, at most one falls into the first half of the name,
+  or both do and the second half is unchanged. So the first half is filed under what at most one
+  deletion gives, the second half only as it is, and both are looked up with every start or end of
+  the term that may correspond to them.
 
 No near name is missed, whatever its length.
 """
@@ -41,15 +42,15 @@ def _up_to_two_deleted(text: Column) -> Column:
 
 
 def _keys(part: str, texts: Column) -> Column:
-    """Keys as numbers: short to shuffle, and a chance collision only costs one comparison."""
-    return F.transform(texts, lambda text: F.xxhash64(F.lit(part), text))
+    """Keys as 4-byte numbers: short to shuffle, and a chance collision only costs one comparison."""
+    return F.transform(texts, lambda text: F.hash(F.lit(part), text))
 
 
 def _name_keys(name: Column) -> Column:
     half = F.floor(F.length(name) / 2).cast("int")
     by_halves = F.concat(
         _keys("start", _up_to_one_deleted(F.substring(name, F.lit(1), half))),
-        _keys("end", _up_to_one_deleted(F.substring(name, half + 1, F.length(name)))),
+        _keys("end", F.array(F.substring(name, half + 1, F.length(name)))),
     )
     whole = _keys("whole", _up_to_two_deleted(name))
     return F.array_distinct(F.when(F.length(name) <= SHORT_NAME, whole).otherwise(by_halves))
@@ -58,17 +59,14 @@ def _name_keys(name: Column) -> Column:
 def _term_keys(term: Column) -> Column:
     """All keys under which a name at most MAX_EDITS from the term can be filed."""
     size = F.length(term)
-    none = F.array().cast("array<bigint>")
-    # Names of size - 2 to size + 2 characters have halves of these lengths, give or take one edit.
-    shortest = F.floor((size - MAX_EDITS) / 2).cast("int") - 1
-    longest = F.ceil((size + MAX_EDITS) / 2).cast("int") + 1
-    lengths = F.sequence(F.greatest(shortest, F.lit(0)), longest)
+    none = F.array().cast("array<int>")
+    # The name is at most MAX_EDITS longer or shorter than the term, so the place in the term that
+    # corresponds to the name's middle is at most one character from the term's own middle.
+    middle = F.floor(size / 2).cast("int")
+    lengths = F.sequence(F.greatest(middle - 1, F.lit(0)), middle + 1)
     starts = F.transform(lengths, lambda n: F.substring(term, F.lit(1), n))
-    ends = F.transform(lengths, lambda n: F.substring(term, F.greatest(size - n, F.lit(0)) + 1, size))
-    by_halves = F.concat(
-        _keys("start", F.flatten(F.transform(starts, _up_to_one_deleted))),
-        _keys("end", F.flatten(F.transform(ends, _up_to_one_deleted))),
-    )
+    ends = F.transform(lengths, lambda n: F.substring(term, n + 1, size))
+    by_halves = F.concat(_keys("start", F.flatten(F.transform(starts, _up_to_one_deleted))), _keys("end", ends))
     return F.array_distinct(
         F.concat(
             F.when(size <= SHORT_NAME + MAX_EDITS, _keys("whole", _up_to_two_deleted(term))).otherwise(none),

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from storefront import schemas
 from storefront.operators import catalog, corrections
 from tests.shop_rows import T0, catalog_tables, frame, joined_by_merge
@@ -48,6 +50,22 @@ def test_nearest_words_equal_a_full_comparison(spark):
     assert {r["term"]: (r["suggestion"], r["distance"]) for r in got.collect()} == expected(terms, words)
 
 
+def test_long_texts_have_few_keys_and_still_meet_every_near_name(spark):
+    name = "abcdefghijklmnopqrst"
+    near = [name[:i] + x + name[i + d:j] + y + name[j + e:]
+            for i in range(0, 18, 3) for j in range(i + 1, 20, 2)
+            for x, d in (("", 1), ("#", 0), ("#", 1)) for y, e in (("", 1), ("#", 0), ("#", 1))]
+    terms = spark.createDataFrame([(t,) for t in [*near, "", None]], "term string")
+    words = spark.createDataFrame([(name, 1), (None, 1)], "candidate string, tracks bigint")
+    got = corrections.nearest_words(terms, words).collect()
+    assert {r["term"]: r["distance"] for r in got} == {t: edits(t, name) for t in near}
+    keys = words.where("candidate is not null").select(
+        F.size(corrections._name_keys(F.col("candidate"))), F.size(corrections._term_keys(F.col("candidate")))
+    )
+    # One key for each character of the first half, and two; for a term, three such halves and three ends.
+    assert all(n <= limit for n, limit in zip(keys.first(), (12, 39), strict=True))
+
+
 def test_keys_of_names_are_never_sent_whole(spark):
     terms = spark.createDataFrame([("thundr",)], "term string")
     near = corrections.nearest_words(terms, spark.createDataFrame([("thunder", 1)], "candidate string, tracks bigint"))
