search_batch: compare short queries where the tracks are

Symptom: search_batch shuffles many times the bytes it reads.
Evidence: 159 of 195 MB on ten times the shop's tables of sf0.1 were tracks copied once for each substring that some query asks for; most copies were made for queries of up to three letters.
Fix: at most 10,000 such short queries, each of at most 30 characters, are sent to the tracks, so this broadcast stays small at any size. The other queries still meet the tracks by key. The tracks are dealt to tasks by their number.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2218 -> 2018 s, shuffle 3.64 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 37 -> 50 s, peak JVM execution memory of a task 370 -> 269 MB; at 6 GB of input CPU 15766 -> 11273 s, shuffle 23.04 -> 8.87 GB, spill 0.52 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 130 -> 72 s, peak JVM execution memory of a task 907 -> 236 MB; with hot keys, at 1 GB of input CPU 1840 -> 1493 s, shuffle 2.93 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 370 -> 269 MB.

@@ -13,10 +13,16 @@ an equi-join on the gram, and the exact LIKE rule then decides. Queries with no
 literal character at all ('', '%', '_', ...) only constrain the length of the
 text and are answered by an equi-join on that length. The result is exact. Both
 sides of the join stay distributed; only counts per gram are sent whole.
+
+Queries whose literal runs are no longer than a gram have the most frequent grams,
+and would have most of the catalog shuffled under them. A fixed number of these
+short queries is sent to the tracks instead.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,9 +52,13 @@ GRAM_KEYS = 1 << 17
 # Stands between the texts of a track where they are searched together.
 BORDER = "\n"
 
-# Tracks of one key that are compared with its queries in one place.
+# Tracks, all or those of one key, that are compared with queries in one place.
 SHARE = 10_000
 
+# Most short queries that are sent to all tracks, and the longest pattern sent; the others meet them by key.
+SENT_QUERIES = 10_000
+SENT_LENGTH = 30
+
 SEARCHED_FIELDS = ("name", "artist", "genre")
 
 
@@ -116,7 +126,7 @@ def _longest(runs: Column) -> Column:
         F.transform(runs, lambda r: F.struct(F.length(r).alias("n"), r.alias("run"))),
         lambda a, b: F.when(a["n"] > b["n"], -1).when(a["n"] < b["n"], 1).otherwise(0),
     )
-    return F.element_at(by_length, 1)["run"]
+    return F.get(by_length, F.lit(0))["run"]
 
 
 def _grams(text: Column, size: Column) -> Column:
@@ -154,6 +164,15 @@ def _text_keys(texts: DataFrame) -> DataFrame:
     return texts.select("track_id", "texts", F.explode(keys).alias("key"))
 
 
+def _parsed(queries: DataFrame) -> DataFrame:
+    """Each query with its LIKE pattern, the pattern's literal runs, and whether it is plain."""
+    return (
+        queries.select("query", substring_pattern(F.col("query")).alias("pattern"))
+        .withColumn("runs", _literal_runs(F.col("pattern")))
+        .withColumn("plain", _is_plain(F.col("pattern"), F.col("runs")))
+    )
+
+
 def _query_keys(parsed: DataFrame, filed: DataFrame) -> DataFrame:
     """The keys of filed (key, tracks) under which all tracks of a query are found.
 
@@ -167,9 +186,9 @@ def _query_keys(parsed: DataFrame, filed: DataFrame) -> DataFrame:
         parsed.where(F.size("runs") > 0)
         .select("query", F.explode(grams).alias("key"))
         .join(F.broadcast(filed), "key", "left")
+        .withColumn("tracks", F.coalesce("tracks", F.lit(0)))
         .groupBy("query")
-        .agg(F.min(F.struct(F.coalesce("tracks", F.lit(0)).alias("tracks"), "key")).alias("rarest"))
-        .select("query", "rarest.key", "rarest.tracks")
+        .agg(F.min_by("key", "tracks").alias("key"), F.min("tracks").alias("tracks"))
         .where("tracks > 0")
     )
     needed = F.length("pattern") - F.length(F.regexp_replace("pattern", "_", ""))
@@ -179,32 +198,44 @@ def _query_keys(parsed: DataFrame, filed: DataFrame) -> DataFrame:
     return rarest.unionByName(by_length.select("query", "key", "tracks"))
 
 
-def search_batch(catalog: DataFrame, queries: DataFrame, share: int = SHARE) -> DataFrame:
+def _short_queries(parsed: DataFrame, filed: DataFrame, most: int) -> DataFrame:
+    """The rows of parsed, with their key, of queries whose longest literal run is one gram: at
+    most the given number, those of the most frequent grams."""
+    longest = _longest(F.col("runs"))
+    key = F.get(_gram_keys(longest, F.length(longest)), F.lit(0))
+    short = parsed.where((F.length(longest) <= GRAM) & (F.length("pattern") <= SENT_LENGTH)).withColumn("key", key)
+    return short.join(F.broadcast(filed), "key").orderBy(F.desc("tracks"), "query").limit(most).drop("tracks")
+
+
+def search_batch(
+    catalog: DataFrame, queries: DataFrame, share: int = SHARE, sent_queries: int = SENT_QUERIES
+) -> DataFrame:
     """Every distinct query with every track search_tracks returns for it.
 
     queries holds a column 'query' (texts exactly as typed; repeats allowed).
     Tracks and queries meet on a key and the exact rule decides there. A query finds each
     track under one key only, so no pair is made twice. The tracks of a frequent key are
-    dealt to shares of about the given size, and its queries visit every share.
+    dealt to shares of about the given size, and its queries visit every share. Up to
+    sent_queries short queries are compared where the tracks are instead.
     """
     distinct_queries = queries.select("query").where(F.col("query").isNotNull()).distinct()
-    parsed = (
-        distinct_queries.select("query", substring_pattern(F.col("query")).alias("pattern"))
-        .withColumn("runs", _literal_runs(F.col("pattern")))
-        .withColumn("plain", _is_plain(F.col("pattern"), F.col("runs")))
-    )
     # Both the catalog texts and the query list feed several branches: write them once.
-    parsed = materialize(parsed, "search-queries")
-    keys = _text_keys(materialize(_track_texts(catalog), "search-texts"))
+    parsed = materialize(_parsed(distinct_queries), "search-queries")
+    texts = materialize(_track_texts(catalog), "search-texts")
     # At most GRAM_KEYS rows and one for each length, however large the catalog is.
-    filed = materialize(keys.groupBy("key").agg(F.count(F.lit(1)).alias("tracks")), "search-keys")
+    filed = materialize(_text_keys(texts).groupBy("key").agg(F.count(F.lit(1)).alias("tracks")), "search-keys")
+    # The texts are small for the work they make, so Spark alone would leave it to a few tasks.
+    keys = _text_keys(texts.repartition(max(1, math.ceil(texts.count() / share)), "track_id"))
+
+    short = materialize(_short_queries(parsed, filed, sent_queries), "short-queries")
+    longer = parsed.join(F.broadcast(short.select("query")), "query", "left_anti")
 
     shares = F.ceil(F.col("tracks") / share).cast("int").alias("shares")
-    asked = materialize(_query_keys(parsed, filed).select("query", "key", shares), "query-keys")
+    asked = materialize(_query_keys(longer, filed).select("query", "key", shares), "query-keys")
     wanted = asked.select("key", "shares").distinct()
     visits = asked.select("query", "key", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
     first, last = F.get("runs", F.lit(0)), F.get("runs", F.size("runs") - 1)
-    rules = parsed.select("query", "pattern", "plain", first.alias("first_run"), last.alias("last_run"))
+    rule = ["query", "pattern", "plain", first.alias("first_run"), last.alias("last_run")]
     dealt = keys.join(F.broadcast(wanted), "key").select(
         "key", F.pmod(F.xxhash64("track_id"), "shares").cast("int").alias("share"), "track_id", "texts"
     )
@@ -223,8 +254,11 @@ def search_batch(catalog: DataFrame, queries: DataFrame, share: int = SHARE) ->
     # Spark takes a table of keys for as small as the texts it is made from and would send it
     # whole to every executor; a sort-merge join keeps it distributed. So it does for the queries,
     # whose written file is far smaller than their rows.
-    met = dealt.hint("merge").join(visits.join(rules.hint("merge"), "query"), ["key", "share"])
-    return met.where(matches).select("query", "track_id")
+    met = dealt.hint("merge").join(visits.join(parsed.select(*rule).hint("merge"), "query"), ["key", "share"])
+    met_at_tracks = keys.join(F.broadcast(short.select("key", *rule)), "key")
+    return met.where(matches).select("query", "track_id").unionByName(
+        met_at_tracks.where(matches).select("query", "track_id")
+    )
 
 
 def without_results(catalog: DataFrame, queries: DataFrame) -> DataFrame:

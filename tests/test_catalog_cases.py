@@ -1,6 +1,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from storefront import schemas
 from storefront.operators import catalog, search
@@ -82,6 +83,25 @@ def test_search_batch_deals_frequent_keys_and_never_sends_them_whole(spark, shop
     assert joined_by_merge(found, "key")
 
 
+@pytest.mark.parametrize("sent", [0, 3, 100])
+def test_short_queries_find_the_same_tracks_wherever_they_are_compared(spark, shop, sent):
+    *_, inner = shop
+    queries = ["o", "O", "ro", "\\r\\o", "r%k", "k_o", "\\%", "", "%%", "rock", "qq", "r" + "%" * 40 + "k", None]
+    asked = spark.createDataFrame([(q,) for q in queries + queries], "query string")
+    found = search.search_batch(inner.unionByName(inner), asked, share=2, sent_queries=sent)
+    got = [(r["query"], r["track_id"]) for r in found.collect()]
+    assert sorted(got) == sorted((q, t) for q in queries if q is not None for t in ids(search.search_tracks(inner, q)))
+
+
+def test_only_short_queries_of_frequent_substrings_are_sent_to_all_tracks(spark):
+    typed = ["ab", "A_b", "b", "abcd", "", "zz", "a" + "%" * 40]
+    parsed = search._parsed(spark.createDataFrame([(q,) for q in typed], "query string"))
+    texts = spark.createDataFrame([(1, ["abcd"], 4), (2, ["xb"], 2)], "track_id bigint, texts array<string>, longest int")
+    filed = search._text_keys(texts).groupBy("key").agg(F.count("key").alias("tracks"))
+    assert [r["query"] for r in search._short_queries(parsed, filed, 9).collect()] == ["b", "A_b", "ab"]
+    assert [r["query"] for r in search._short_queries(parsed, filed, 1).collect()] == ["b"]
+
+
 def test_searches_without_results_never_send_filed_tracks_whole(spark, shop):
     *_, inner = shop
     columns = schemas.SHOP_EVENT.fieldNames()
