search_zero_results: send tracks with only the texts a key is in

Symptom: search_zero_results shuffles many times the bytes it reads.
Evidence: nearly all of it comes from comparing queries with tracks: each copy of a track took its name, artist and genre along, though a query of that key can only match a text that has the key. Queries were also shuffled twice more to join them with their parsed form.
Fix: a copy holds only the texts that have its key, and the queries are parsed where they are used instead of joined. search_batch and search_corrections share this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2326 -> 1876 s, shuffle 3.58 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.41 GB, longest task 44 -> 57 s, peak JVM execution memory of a task 370 -> 337 MB; at 6 GB of input CPU 15330 -> 11582 s, shuffle 22.61 -> 8.89 GB, spill 0.52 -> 0.00 GB, read 2.34 -> 2.35 GB, longest task 110 -> 83 s, peak JVM execution memory of a task 907 -> 377 MB; with hot keys, at 1 GB of input CPU 1815 -> 1765 s, shuffle 2.90 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 36 -> 45 s, peak JVM execution memory of a task 370 -> 303 MB.

@@ -156,18 +156,24 @@ def _length_key(length: Column) -> Column:
 
 
 def _text_keys(texts: DataFrame) -> DataFrame:
-    """(key, track_id, texts) for every 1- to GRAM-long substring of a track's texts and for
-    the longest text's length, once per track."""
+    """(key, track_id, texts, text_keys) for every 1- to GRAM-long substring of a track's texts and
+    for the longest text's length, once per track; text_keys are the keys of each text."""
     sizes = F.array(*[F.lit(k) for k in range(1, GRAM + 1)])
-    grams = F.flatten(F.transform("texts", lambda text: F.flatten(F.transform(sizes, lambda k: _gram_keys(text, k)))))
-    keys = F.array_distinct(F.concat(grams, F.array(_length_key(F.col("longest")))))
-    return texts.select("track_id", "texts", F.explode(keys).alias("key"))
+    text_keys = F.transform("texts", lambda text: F.flatten(F.transform(sizes, lambda k: _gram_keys(text, k))))
+    keys = F.array_distinct(F.concat(F.flatten("text_keys"), F.array(_length_key(F.col("longest")))))
+    filed = texts.withColumn("text_keys", text_keys)
+    return filed.select("track_id", "texts", "text_keys", F.explode(keys).alias("key"))
+
+
+def _texts_of_key() -> Column:
+    """The texts of a filed track that have its key. No other can match a query of that key."""
+    return F.filter("texts", lambda text, i: F.array_contains(F.get("text_keys", i), F.col("key")))
 
 
 def _parsed(queries: DataFrame) -> DataFrame:
-    """Each query with its LIKE pattern, the pattern's literal runs, and whether it is plain."""
+    """The rows of queries with the LIKE pattern, its literal runs, and whether it is plain."""
     return (
-        queries.select("query", substring_pattern(F.col("query")).alias("pattern"))
+        queries.withColumn("pattern", substring_pattern(F.col("query")))
         .withColumn("runs", _literal_runs(F.col("pattern")))
         .withColumn("plain", _is_plain(F.col("pattern"), F.col("runs")))
     )
@@ -233,11 +239,12 @@ def search_batch(
     shares = F.ceil(F.col("tracks") / share).cast("int").alias("shares")
     asked = materialize(_query_keys(longer, filed).select("query", "key", shares), "query-keys")
     wanted = asked.select("key", "shares").distinct()
-    visits = asked.select("query", "key", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
     first, last = F.get("runs", F.lit(0)), F.get("runs", F.size("runs") - 1)
-    rule = ["query", "pattern", "plain", first.alias("first_run"), last.alias("last_run")]
+    rule = ["query", "key", "pattern", "plain", first.alias("first_run"), last.alias("last_run")]
+    # Parsing the queries again is cheaper than joining them with their parsed form.
+    visits = _parsed(asked).select(*rule, F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
     dealt = keys.join(F.broadcast(wanted), "key").select(
-        "key", F.pmod(F.xxhash64("track_id"), "shares").cast("int").alias("share"), "track_id", "texts"
+        "key", F.pmod(F.xxhash64("track_id"), "shares").cast("int").alias("share"), "track_id", _texts_of_key().alias("texts")
     )
     # A text that matches holds every literal run of its query. That decides a plain query (one
     # literal between the two wrapping '%') for all texts of a track at once, as it can't reach
@@ -254,8 +261,8 @@ def search_batch(
     # Spark takes a table of keys for as small as the texts it is made from and would send it
     # whole to every executor; a sort-merge join keeps it distributed. So it does for the queries,
     # whose written file is far smaller than their rows.
-    met = dealt.hint("merge").join(visits.join(parsed.select(*rule).hint("merge"), "query"), ["key", "share"])
-    met_at_tracks = keys.join(F.broadcast(short.select("key", *rule)), "key")
+    met = dealt.hint("merge").join(visits.hint("merge"), ["key", "share"])
+    met_at_tracks = keys.join(F.broadcast(short.select(*rule)), "key")
     return met.where(matches).select("query", "track_id").unionByName(
         met_at_tracks.where(matches).select("query", "track_id")
     )

@@ -102,6 +102,14 @@ def test_only_short_queries_of_frequent_substrings_are_sent_to_all_tracks(spark)
     assert [r["query"] for r in search._short_queries(parsed, filed, 1).collect()] == ["b"]
 
 
+def test_tracks_meet_queries_with_only_the_texts_that_have_the_key(spark):
+    texts = spark.createDataFrame([(1, ["abc", "bcd", "x"], 3)], "track_id bigint, texts array<string>, longest int")
+    filed = search._text_keys(texts).select("key", search._texts_of_key().alias("texts"))
+    by_key = {r["key"]: r["texts"] for r in filed.collect()}
+    assert len(by_key) == 11 and by_key[-4] == []
+    assert sorted(map(tuple, by_key.values())) == sorted([()] + 3 * [("abc",)] + 3 * [("abc", "bcd")] + 3 * [("bcd",)] + [("x",)])
+
+
 def test_searches_without_results_never_send_filed_tracks_whole(spark, shop):
     *_, inner = shop
     columns = schemas.SHOP_EVENT.fieldNames()
